@@ -25,13 +25,14 @@ DRILL_COLUMNS = [
     "building_class", "tax_class", "block", "lot",
 ]
 
-# Newest first; the sale key makes the order total.
-NEWEST_FIRST = [
-    F.col("sale_date").desc(),
-    F.col("block").asc_nulls_first(),
-    F.col("lot").asc_nulls_first(),
-    F.col("sale_price").asc_nulls_first(),
-]
+def newest_first() -> list:
+    """Newest first; the sale key makes the order total."""
+    return [
+        F.col("sale_date").desc(),
+        F.col("block").asc_nulls_first(),
+        F.col("lot").asc_nulls_first(),
+        F.col("sale_price").asc_nulls_first(),
+    ]
 
 
 def distinct_zips(zip_monthly: DataFrame) -> DataFrame:
@@ -175,7 +176,7 @@ def page(sales: DataFrame, page_offset: int = 0, page_limit: int = 50_000) -> Da
     task numbers its own slice and adds the row count of earlier slices, so no single
     task sees the whole table.
     """
-    ordered = sales.orderBy(*NEWEST_FIRST)
+    ordered = sales.orderBy(*newest_first())
     numbered = global_row_number(ordered)
     return numbered.where(
         (F.col("row_number") > page_offset) & (F.col("row_number") <= page_offset + page_limit)

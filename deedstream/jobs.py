@@ -8,7 +8,6 @@ exports) write below a fresh folder in the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from deedstream.functions.parsing import month_start
 from deedstream.operators import analytics, audits, cleaning, dedupe, explore, metrics
 from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
+from deedstream.plans.materialize import materialize_metrics
 from deedstream.plans.store import SALES_COLUMNS, SalesStore, conform
 from deedstream.session import configure, new_folder
 from deedstream.sinks import files
@@ -211,26 +211,6 @@ def sale_ppsf(spark, folder):
     )
 
 
-def materialize_metrics(spark: SparkSession, sales: DataFrame, out_root: str) -> list[tuple[str, int]]:
-    """Write every metric table the sales columns allow; return (name, rows) for each.
-
-    The narrow shared input (date, price, ZIP, area) is persisted once and feeds all
-    tables.
-    """
-    names = metrics.applicable_tables(sales.columns)
-    keep = [c for c in ("sale_date", "sale_price", "zip_code", "gross_sqft") if c in sales.columns]
-    shared = sales.select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = []
-        for name in names:
-            path = f"{out_root}/{name}"
-            files.write_parquet(metrics.metric_table(shared, name), path)
-            out.append((name, spark.read.parquet(path).count()))
-        return out
-    finally:
-        shared.unpersist()
-
-
 def metrics_materialize(spark, folder):
     root = new_folder(spark, "metrics")
     written = materialize_metrics(spark, sales_rows(spark, folder), root)

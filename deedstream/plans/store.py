@@ -167,6 +167,18 @@ class SalesStore:
         self.stage(clean, commit_id, batches, with_changes)
         self.publish(commit_id, batches, with_changes)
 
+    def merge_batch(self, clean: DataFrame, batch_id: int, with_changes: bool = False,
+                    phases: dict | None = None) -> bool:
+        """Merge one batch's clean rows as its own commit; False when already committed."""
+        phases = self.batch_phases() if phases is None else phases
+        phase = phases.get(batch_id)
+        if phase == "committed":
+            return False
+        if phase != "staged":
+            self.stage(clean, batch_id, [batch_id], with_changes)
+        self.publish(batch_id, [batch_id], with_changes)
+        return True
+
     def merge_batches(self, clean: DataFrame, batch_ids, with_changes: bool = False) -> list[int]:
         """Merge the given batches of ``clean`` one at a time in ascending order.
 

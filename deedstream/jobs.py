@@ -377,6 +377,30 @@ def run_overlap(spark, folder):
     return page_source.run_overlap(_pages(spark, folder))
 
 
+def paged_rest_scan(spark, folder):
+    """Each landed run read through the paged REST source (replaying its recorded
+    responses), with the cursor saved before the run pushed as the server filter."""
+    from deedstream.sources import rest
+
+    pages = _pages(spark, folder)
+    rest.register(spark)
+    hist = ingest_plan.cursor_history(ingest_plan.run_outcomes(pages)).orderBy("run_id").collect()
+    parts, cursor = [], None
+    for run in hist:  # one row per run: a bounded list of runs, not records
+        if run.outcome == "landed":
+            df = (spark.read.format(rest.FORMAT_NAME).option("transport", "recorded")
+                  .option("path", f"{folder.rstrip('/')}/feed_pages.parquet")
+                  .option("run_id", str(run.run_id)).option("page_size", "1000").load())
+            if cursor is not None:
+                df = df.where(F.col("sale_date") > F.lit(cursor))
+            parts.append(df.select(F.lit(run.run_id).cast("bigint").alias("_batch_id"), "*"))
+        cursor = run.last_date
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def ingest_cursor_history(spark, folder):
     return ingest_plan.cursor_history(ingest_plan.run_outcomes(_pages(spark, folder)))
 

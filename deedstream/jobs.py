@@ -211,6 +211,18 @@ def sale_ppsf(spark, folder):
     )
 
 
+def metrics_incremental_refresh(spark, folder):
+    """Merge batch by batch and update only the metric rows each batch can change."""
+    from deedstream.plans import incremental_metrics
+
+    raw = _raw(spark, folder)
+    paths = incremental_metrics.incremental_refresh(
+        spark, cleaning.clean_sales(raw), _batch_ids(raw.select("_batch_id")),
+        new_folder(spark, "incremental_metrics"),
+    )
+    return incremental_metrics.read_metric_table(spark, paths["metrics_zip_monthly"])
+
+
 def metrics_materialize(spark, folder):
     root = new_folder(spark, "metrics")
     written = materialize_metrics(spark, sales_rows(spark, folder), root)

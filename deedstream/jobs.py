@@ -17,6 +17,7 @@ from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
 from deedstream.plans.materialize import materialize_metrics
 from deedstream.plans.store import SALES_COLUMNS, SalesStore, conform
+from deedstream.schema import ARRIVAL, SALE_KEY
 from deedstream.session import configure, new_folder
 from deedstream.sinks import files
 from deedstream.sources import pages as page_source
@@ -33,17 +34,33 @@ def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_sales(_raw(spark, folder))
 
 
-def sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The deduplicated sales rows as a plan (not written)."""
-    return conform(dedupe.keep_latest(clean_rows(spark, folder)))
+def sales_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The deduplicated sales rows as a plan (not written).
+
+    With ``columns``, only those columns (besides the sale key and arrival order) are
+    carried through the merge, so the scan reads just what the caller uses.
+    """
+    clean = clean_rows(spark, folder)
+    if columns:
+        keep = list(dict.fromkeys([*ARRIVAL, *SALE_KEY, *columns]))
+        return dedupe.keep_latest(clean.select(*keep))
+    return conform(dedupe.keep_latest(clean))
+
+
+# Columns each measure reads besides the sale key.
+MEASURE_COLUMNS = {"sale_price": (), "ppsf": ("gross_sqft",)}
+
+
+def _metric_input(spark, folder, measure, groups=()):
+    return sales_rows(spark, folder, *groups, *MEASURE_COLUMNS[measure.value])
 
 
 def _zip_price(spark, folder):
-    return metrics.monthly_table(sales_rows(spark, folder), PRICE, ["zip_code"])
+    return metrics.monthly_table(_metric_input(spark, folder, PRICE, ["zip_code"]), PRICE, ["zip_code"])
 
 
 def _zip_ppsf(spark, folder):
-    return metrics.monthly_table(sales_rows(spark, folder), PPSF, ["zip_code"])
+    return metrics.monthly_table(_metric_input(spark, folder, PPSF, ["zip_code"]), PPSF, ["zip_code"])
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -148,7 +165,7 @@ def price_corrections(spark, folder):
 
 # ---- metrics -----------------------------------------------------------------------
 def metrics_overall_monthly(spark, folder):
-    return _written(spark, metrics.monthly_table(sales_rows(spark, folder), PRICE), "metrics_overall_monthly")
+    return _written(spark, metrics.monthly_table(_metric_input(spark, folder, PRICE), PRICE), "metrics_overall_monthly")
 
 
 def metrics_zip_monthly(spark, folder):
@@ -156,7 +173,7 @@ def metrics_zip_monthly(spark, folder):
 
 
 def metrics_ppsf_monthly(spark, folder):
-    return _written(spark, metrics.monthly_table(sales_rows(spark, folder), PPSF), "metrics_ppsf_monthly")
+    return _written(spark, metrics.monthly_table(_metric_input(spark, folder, PPSF), PPSF), "metrics_ppsf_monthly")
 
 
 def metrics_ppsf_zip_monthly(spark, folder):
@@ -164,7 +181,7 @@ def metrics_ppsf_zip_monthly(spark, folder):
 
 
 def _group_table(spark, folder, measure, group):
-    return metrics.monthly_table(sales_rows(spark, folder), measure, [group])
+    return metrics.monthly_table(_metric_input(spark, folder, measure, [group]), measure, [group])
 
 
 def metrics_borough_monthly(spark, folder):
@@ -188,19 +205,19 @@ def metrics_zip_calendar_rolling(spark, folder):
 
 
 def approx_median_price_monthly(spark, folder):
-    return metrics.approx_monthly_table(sales_rows(spark, folder), PRICE)
+    return metrics.approx_monthly_table(_metric_input(spark, folder, PRICE, ()), PRICE)
 
 
 def approx_median_price_zip_monthly(spark, folder):
-    return metrics.approx_monthly_table(sales_rows(spark, folder), PRICE, ["zip_code"])
+    return metrics.approx_monthly_table(_metric_input(spark, folder, PRICE, ["zip_code"]), PRICE, ["zip_code"])
 
 
 def approx_median_ppsf_monthly(spark, folder):
-    return metrics.approx_monthly_table(sales_rows(spark, folder), PPSF)
+    return metrics.approx_monthly_table(_metric_input(spark, folder, PPSF, ()), PPSF)
 
 
 def approx_median_ppsf_zip_monthly(spark, folder):
-    return metrics.approx_monthly_table(sales_rows(spark, folder), PPSF, ["zip_code"])
+    return metrics.approx_monthly_table(_metric_input(spark, folder, PPSF, ["zip_code"]), PPSF, ["zip_code"])
 
 
 def sale_ppsf(spark, folder):

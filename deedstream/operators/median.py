@@ -54,6 +54,9 @@ def grouped_median(df: DataFrame, keys: list[str], value: str,
         .groupBy(*keys, v.alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", value_bucket(F.col("_v")))
+        # Both selection steps read these counts; checkpointing them (to the shared
+        # checkpoint folder) computes the input plan once and cuts its lineage.
+        .checkpoint(eager=True)
     )
     per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     group_w = Window.partitionBy(*keys)

@@ -87,3 +87,17 @@ def test_table_pages_decide_runs(spark, small_dir):
     outcomes = {r.run_id: r.outcome for r in ingest.run_outcomes(p).collect()}
     assert outcomes == {4100: "landed", 4200: "failed", 4300: "landed", 4400: "landed",
                         4500: "failed", 4600: "empty"}
+
+
+def test_json_array_increment_keeps_positions(spark, tmp_path):
+    from deedstream.sources.json_files import read_json_array
+
+    f = tmp_path / "increment.json"
+    f.write_text(_records("2025-01-01", "2025-02-01"), encoding="utf-8")
+    rows = read_json_array(spark, str(f), 7).orderBy("_row_pos").collect()
+    assert [(r._batch_id, r._row_pos, r.sale_date) for r in rows] == [(7, 0, "2025-01-01"), (7, 1, "2025-02-01")]
+    assert read_json_array(spark, str(tmp_path / "missing.json"), 8).count() == 0
+    bad = tmp_path / "cut.json"
+    bad.write_text('[{"sale_date": "2025-0', encoding="utf-8")
+    with pytest.raises(Exception):
+        read_json_array(spark, str(bad), 9).collect()

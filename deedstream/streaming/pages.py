@@ -25,7 +25,7 @@ DECIDED_SCHEMA = "run_id bigint, outcome string"
 
 
 def decided_runs(seen: DataFrame) -> DataFrame:
-    """Runs whose outcome can no longer change: one row per run with its pages' verdict."""
+    """Runs whose outcome can no longer change: one row per run whose pages settle it."""
     c = classify_pages(seen)
     per_run = c.groupBy("run_id").agg(
         F.min(F.when(F.col("usable") & (F.size("_recs") == 0), F.col("page_offset"))).alias("_stop"),

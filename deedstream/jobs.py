@@ -233,11 +233,11 @@ def metrics_incremental_refresh(spark, folder):
     from deedstream.plans import incremental_metrics
 
     raw = _raw(spark, folder)
-    paths = incremental_metrics.incremental_refresh(
+    path = incremental_metrics.incremental_refresh(
         spark, cleaning.clean_sales(raw), _batch_ids(raw.select("_batch_id")),
         new_folder(spark, "incremental_metrics"),
     )
-    return incremental_metrics.read_metric_table(spark, paths["metrics_zip_monthly"])
+    return incremental_metrics.read_metric_table(spark, path, "metrics_zip_monthly")
 
 
 def metrics_materialize(spark, folder):

@@ -153,6 +153,15 @@ class PagedRestSource(DataSource):
 
 
 def register(spark) -> None:
-    """Register the data source and enable Python filter pushdown for it."""
+    """Register the data source and enable Python filter pushdown for it.
+
+    The source's classes are shipped to the Python workers by value, so executors do
+    not need this package installed to run the scan.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedRestSource)

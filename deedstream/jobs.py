@@ -200,6 +200,11 @@ def metrics_ppsf_borough_monthly(spark, folder):
     return _group_table(spark, folder, PPSF, "borough")
 
 
+def metrics_ppsf_neighborhood_monthly(spark, folder):
+    """Price per square foot by neighborhood label: count, exact median and rolling medians."""
+    return _group_table(spark, folder, PPSF, "neighborhood")
+
+
 def metrics_zip_calendar_rolling(spark, folder):
     return metrics.calendar_rolling(_zip_price(spark, folder))
 

@@ -114,6 +114,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5) -> DataFrame:
-    """The documents, all columns kept, in which no benchmark item is found."""
-    found = find_contamination(docs, benchmark, width, share).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].cast("bigint").eqNullSafe(found["found_id"]), "left_anti")
+    """The documents, all columns kept, in which no benchmark item is found.
+
+    Texts are told apart by a hash, so documents without an id, or with one that others
+    have too, are judged by their own text.
+    """
+    by_text = docs.select(F.xxhash64(docs["text"]).alias("doc_id"), docs["text"])
+    found = find_contamination(by_text, benchmark, width, share).select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_id"], "left_anti")

@@ -21,7 +21,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) ->
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     known = known.groupBy(F.col("doc_id").alias("known_id")).agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("known_id"), "known_id").limit(most)
-    return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["known_id"]).select(docs["text"], "label")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("known_id")).select("text", "label")
 
 
 def logistic_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.hashing import _powers, mix
@@ -142,14 +142,17 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     but repeats becomes an empty text.
     """
     repeats = repeated_lines(docs, similarity).select(F.col("doc_id").alias("repeats_id"), "places")
-    rows = docs.drop("removed_lines", "places", "repeats_id")
-    rows = rows.join(repeats, rows["doc_id"].cast("bigint").eqNullSafe(repeats["repeats_id"]), "left")
-    lines = F.split("text", "\n", -1)
-    others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places")
-    text = F.when(F.col("places").isNull() | F.col("text").isNull(), F.col("text"))
-    text = text.otherwise(F.array_join(F.transform(others, lambda k: F.get("all_lines", k)), "\n"))
-    rows = rows.withColumn("all_lines", F.when(F.col("places").isNotNull(), lines)).withColumn("text", text)
+    rows = docs.join(repeats, docs["doc_id"].cast("bigint").eqNullSafe(repeats["repeats_id"]), "left")
+    old, places = docs["text"], repeats["places"]
+
+    def without_repeats(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(stay, lambda k: F.get(lines, k)), "\n")
+
+    # The outer transform, over one array, splits the text once.
+    shorter = F.transform(F.array(F.split(old, "\n", -1)), without_repeats)[0]
+    new = {"text": F.when(places.isNull() | old.isNull(), old).otherwise(shorter)}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    removed = F.coalesce(F.size("places"), F.lit(0))
-    return rows.select(*[c for c in docs.columns if c != "removed_lines"], F.when(F.col("places").isNull(), 0).otherwise(removed).alias("removed_lines"))
+        new["n_chars"] = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
+    removed = F.when(places.isNull(), 0).otherwise(F.size(places)).alias("removed_lines")
+    return rows.select(*[new.get(c, docs[c]).alias(c) for c in docs.columns if c != "removed_lines"], removed)

@@ -130,10 +130,11 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """One row of each group of near-duplicates: that with the smallest id. All columns stay.
+    """One document of each group of near-duplicates: that with the smallest id. All columns stay.
 
-    Of rows that share a document id and belong to the same group, one stays.
+    Rows that share an id are one document, which goes only if each of them repeats
+    another document. Rows without an id stay.
     """
-    found = link_near_duplicates(docs, percent)
-    gone = found.where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].cast("bigint").eqNullSafe(gone["gone_id"]), "left_anti")
+    found = link_near_duplicates(docs, percent).where("doc_id is not null")
+    gone = found.groupBy(F.col("doc_id").alias("gone_id")).agg(F.max("kept").alias("stays")).where("not stays")
+    return docs.join(gone, docs["doc_id"].cast("bigint") == gone["gone_id"], "left_anti")

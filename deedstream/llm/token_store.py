@@ -49,13 +49,11 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 yield pa.RecordBatch.from_arrays(columns, ["part", "start_in_part", "doc_id", "ids"])
                 before += int(ends[-1])
 
-    spark = docs.sparkSession
-    parts = max(docs.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
     tie = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     (
         rows.withColumn("tie", tie)
-        .repartitionByRange(parts, "doc_id", "tie")
+        .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
         .mapInArrow(encode, STORE_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.hashing import _powers, mix
-from deedstream.llm.linking import connect
+from deedstream.llm.linking import connect, similar_sets
 from deedstream.llm.storage import materialize
 
 SHINGLE, BANDS, BAND_ROWS = 12, 8, 3
@@ -26,8 +26,8 @@ _FLIP, _SPIN = _random.integers(1 << 32, size=(2, BANDS * BAND_ROWS), dtype=np.u
 _SPIN |= np.uint32(1)
 
 
-def _line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line (none may be empty), and its band keys."""
+def _hash_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each line (none may be empty), those of all shingles, and where a line's begin."""
     sizes = np.array([len(line) for line in lines])
     text = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     power, inverse = _powers(1 << max(20, len(text).bit_length()))
@@ -36,17 +36,23 @@ def _line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     end = np.cumsum(sizes)
     start = end - sizes
     whole = mix(((total[end] - total[start]) * inverse[start]) ^ sizes.astype(np.uint64))
-    # Where each line's shingles begin; a short line is one shingle.
+    # A short line is one shingle.
     counts = np.maximum(sizes - SHINGLE + 1, 1)
     first = np.cumsum(counts) - counts
     at = np.arange(counts.sum()) + np.repeat(start - first, counts)
     shingles = (total[np.minimum(at + SHINGLE, np.repeat(end, counts))] - total[at]) * inverse[at]
-    shingles = (mix(shingles) >> np.uint64(32)).astype(np.uint32)
+    return whole.view(np.int64), mix(shingles), first
+
+
+def _line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each line, and its band keys."""
+    whole, shingles, first = _hash_lines(lines)
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
     keys = np.zeros((len(lines), BANDS), np.uint64)
     for k in range(BANDS * BAND_ROWS):
-        least = np.minimum.reduceat((shingles ^ _FLIP[k]) * _SPIN[k], first)
+        least = np.minimum.reduceat((high ^ _FLIP[k]) * _SPIN[k], first)
         keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + least + np.uint64(k + 1))
-    return whole.view(np.int64), keys.astype(np.uint32).view(np.int32)
+    return whole, keys.astype(np.uint32).view(np.int32)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,42 +79,25 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the wanted lines of each document."""
+    """The shingle sets of the wanted lines of each document."""
     for batch in batches:
-        nodes, found = [], []
         for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
             lines = (text.as_py() or "").split("\n")
-            for line in wanted:
-                if line["place"] < len(lines):
-                    nodes.append(line["node"])
-                    found.append(lines[line["place"]].strip())
-        yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(found, pa.string())], ["node", "line"])
-
-
-def shingle_set(line: str) -> set[str]:
-    """The distinct character shingles of a line; a short line is one."""
-    return {line[k : k + SHINGLE] for k in range(max(1, len(line) - SHINGLE + 1))}
-
-
-def _similar(similarity: float):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist()):
-                x, y = shingle_set(one), shingle_set(other)
-                common = len(x & y)
-                kept.append(common >= similarity * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    return keep
+            # Rows that share an id have different lines in the same place.
+            found = [line for w in wanted if w["place"] < len(lines) and (line := lines[w["place"]].strip())]
+            if found:
+                nodes, shingles, first = _hash_lines(found)
+                sets = [np.unique(own).tobytes() for own in np.split(shingles, first[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "shingles"])
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, places``: the lines, numbered from 0, that repeat an earlier one.
 
     Lines are compared without the white space around them; blank ones don't count. An
     earlier line is one in a document with a smaller id (null is smallest), or higher up
-    in the same document. Rows that share an id count as one document.
+    in the same document. Rows that share an id count as one document. Lines are similar
+    if the shingles they share are at least ``percent`` hundredths of those of both.
     """
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
     lines = materialize(texts.mapInArrow(_sketch, "doc_id bigint, place int, node bigint, keys array<int>"), "lines")
@@ -120,10 +109,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
         wanted = wanted.groupBy(F.col("spot.doc_id").alias("wanted_id")).agg(F.collect_list(F.struct("node", "spot.place")).alias("wanted"))
         found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted_id"])).select("text", "wanted")
-        found = materialize(found.mapInArrow(_pick, "node bigint, line string").dropDuplicates(["node"]), "texts")
-        pairs = pairs.join(found.select(F.col("node").alias("a"), F.col("line").alias("one")), "a")
-        pairs = pairs.join(found.select(F.col("node").alias("b"), F.col("line").alias("other")), "b")
-        return pairs.select("a", "b", "one", "other").mapInArrow(_similar(similarity), "a bigint, b bigint")
+        found = materialize(found.mapInArrow(_pick, "node bigint, shingles binary").dropDuplicates(["node"]), "sets")
+        pairs = pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+        pairs = pairs.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+        return pairs.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint")
 
     found = connect(nodes.select(F.explode("keys").alias("key"), "node"), verify)
     grouped = nodes.join(found, "node", "left").where("times > 1 or component is not null")
@@ -134,14 +123,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without the lines that repeat an earlier line of the corpus.
 
     All columns stay; ``n_chars``, where there is one, follows the new text, and
     ``removed_lines`` counts what went. Null texts stay null, and a document of nothing
     but repeats becomes an empty text.
     """
-    repeats = repeated_lines(docs, similarity).select(F.col("doc_id").alias("repeats_id"), "places")
+    repeats = repeated_lines(docs, percent).select(F.col("doc_id").alias("repeats_id"), "places")
     rows = docs.join(repeats, docs["doc_id"].cast("bigint").eqNullSafe(repeats["repeats_id"]), "left")
     old, places = docs["text"], repeats["places"]
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,3 +64,33 @@ def connect(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> Dat
     pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     more = materialize(verify(materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")), "links")
     return found if more.isEmpty() else components(links.union(more))
+
+
+def _values(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of a column of packed sets, and how many each set has."""
+    _, offsets, data = sets.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[sets.offset : sets.offset + len(sets) + 1] // 8
+    return np.frombuffer(data, np.uint64, count=offsets[-1])[offsets[0] :], np.diff(offsets)
+
+
+def similar_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keep the pairs ``a, b`` whose sets ``one, other`` share enough of their union.
+
+    Sets are packed distinct 64-bit hashes, none empty. A thousand pairs at a time are
+    sorted together, each hash behind its pair's number, so equal neighbours are shared.
+    """
+    block = 1 << 10
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), block):
+                part = batch.slice(first, block)
+                (one, ones), (other, others) = _values(part.column("one")), _values(part.column("other"))
+                pair = np.concatenate([np.repeat(np.arange(len(part)), n) for n in (ones, others)]).astype(np.uint64)
+                marked = np.sort(np.concatenate([one, other]) >> np.uint64(10) | pair << np.uint64(54))
+                twice = marked[1:][marked[1:] == marked[:-1]] >> np.uint64(54)
+                common = np.bincount(twice.astype(np.int64), minlength=len(part))
+                kept = 100 * common >= percent * (ones + others - common)
+                yield part.select(["a", "b"]).filter(pa.array(kept))
+
+    return keep

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.hashing import hash_words, mix, ngrams, text_slices
-from deedstream.llm.linking import connect
+from deedstream.llm.linking import connect, similar_sets
 from deedstream.llm.storage import materialize
 
 SYMBOLS, CHUNKS, WIDTH = 48, 9, 5
@@ -79,19 +79,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
 
 
-def _similar(percent: int):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, other in zip(batch.column("one"), batch.column("other")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
-                common = len(np.intersect1d(x, y, assume_unique=True)) if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) else 0
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    return keep
-
-
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -117,7 +104,7 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         sets = materialize(sets.dropDuplicates(["node"]), "sets")
         pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
         pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-        return pairs.select("a", "b", "one", "other").mapInArrow(_similar(percent), "a bigint, b bigint")
+        return pairs.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint")
 
     found = connect(nodes.select(F.explode("keys").alias("key"), "node"), verify)
     labelled = nodes.select("node", "first_id").join(found, "node", "left")

@@ -99,6 +99,8 @@ def fit_quality(rows: DataFrame, cost: float = 1.0, epochs: int = 10) -> tuple[n
 
     ordered = rows.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
     model = ordered.mapInArrow(fit, "bucket bigint, ratio double, weight double").toPandas().sort_values("bucket")
+    if model.empty:  # a table without partitions has no task
+        return np.zeros(BUCKETS + 2), np.zeros(BUCKETS + 2)
     return model["ratio"].to_numpy(), model["weight"].to_numpy()
 
 

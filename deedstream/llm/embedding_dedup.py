@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedstream.llm.linking import components
+from deedstream.llm.linking import components, local_components
 from deedstream.llm.storage import materialize
 
 BLOCKS, TILE = 4, 12_000
@@ -73,19 +73,6 @@ def _principal_axes(nodes: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     return axes[:, ::-1], np.maximum(variances[::-1], 0) + SLACK
 
 
-def _local_components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """The smallest index that links ``a, b`` lead to from each index."""
-    label = np.arange(size)
-    while True:
-        new = label.copy()
-        np.minimum.at(new, a, label[b])
-        np.minimum.at(new, b, label[a])
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every vector.
 
@@ -152,7 +139,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         a, b = np.concatenate(found_a), np.concatenate(found_b)
         links = np.bincount(a, times[b], len(node)) + np.bincount(b, times[a], len(node))
         linked = np.flatnonzero(links)
-        root = node[_local_components(a, b, len(node))]
+        root = node[local_components(a, b, len(node))]
         return pa.table({"a": node[linked], "b": root[linked], "n_links": links[linked].astype(np.int64)})
 
     placed = nodes.select("node", "times", "unit").mapInArrow(place, "node bigint, times bigint, turned binary, stripes array<struct<block:int,stripe:int>>")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.hashing import _powers, mix
-from deedstream.llm.linking import connect, similar_sets
+from deedstream.llm.linking import connect
 from deedstream.llm.storage import materialize
 
 SHINGLE, BANDS, BAND_ROWS = 12, 8, 3
@@ -88,7 +88,7 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if found:
                 nodes, shingles, first = _hash_lines(found)
                 sets = [np.unique(own).tobytes() for own in np.split(shingles, first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "hashes"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -105,16 +105,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = lines.groupBy("node").agg(F.min(spot).alias("spot"), F.count("*").alias("times"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "nodes")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
-        wanted = wanted.groupBy(F.col("spot.doc_id").alias("wanted_id")).agg(F.collect_list(F.struct("node", "spot.place")).alias("wanted"))
+    def read_sets(wanted: DataFrame) -> DataFrame:
+        wanted = wanted.join(nodes, "node").groupBy(F.col("spot.doc_id").alias("wanted_id"))
+        wanted = wanted.agg(F.collect_list(F.struct("node", "spot.place")).alias("wanted"))
         found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted_id"])).select("text", "wanted")
-        found = materialize(found.mapInArrow(_pick, "node bigint, shingles binary").dropDuplicates(["node"]), "sets")
-        pairs = pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-        pairs = pairs.join(found.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-        return pairs.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint")
+        return found.mapInArrow(_pick, "node bigint, hashes binary").dropDuplicates(["node"])
 
-    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), verify)
+    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_sets, percent)
     grouped = nodes.join(found, "node", "left").where("times > 1 or component is not null")
     grouped = grouped.select("node", "spot", F.coalesce("component", "node").alias("component"))
     stays = grouped.groupBy("component").agg(F.min("spot").alias("stays"))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from deedstream.llm.storage import materialize
 
+# How many records, and bytes of their sets, a tile of a family holds on average.
+TILE_RECORDS, TILE_BYTES = 500, 16 << 20
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; the smallest node names it.
@@ -38,34 +41,86 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def connect(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of the records that share a bucket and pass ``verify``.
+def connect(buckets: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Components of the records that share a bucket and enough of their sets.
+
+    ``buckets`` has ``key, node``; ``read_sets`` gives ``node, hashes``, the packed set,
+    for a table of nodes. Two records are linked if the intersection of their sets is at
+    least ``percent`` hundredths of the union.
 
-    ``buckets`` has ``key, node``; ``verify`` keeps the rows of ``a, b`` that are links.
-    A group of many similar records isn't expanded into pairs: first each record is
-    tried with the smallest record of its buckets (the one that it shares most with).
-    Only records that still belong to different components are then tried with each
-    other, so every link between components that the buckets offer is found.
+    Each bucket's hub is the record with the most neighbours, so a family of similar
+    records mostly has one hub. Every record is compared with its hubs first. Where a
+    hub's family still holds several components, its members are compared within tasks,
+    in tiles of bounded size, and only the links of a tile's components leave a task.
     """
-    ends = buckets.groupBy("key").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
-    shared = materialize(buckets.join(ends.select("key", "lead"), "key"), "buckets")
-    stars = shared.where("node != lead").groupBy("node", "lead").agg(F.count("*").alias("times"))
-    stars = stars.groupBy(F.col("node").alias("b")).agg(F.max_by("lead", F.struct("times", -F.col("lead"))).alias("a")).select("a", "b")
-    tried = materialize(stars, "tried")
-    links = materialize(verify(tried), "links")
+    sizes = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(buckets.join(sizes, "key"), "buckets")
+    weights = shared.groupBy("node").agg(F.sum("members").alias("weight"))
+    shared = shared.select("key", "node").join(weights, "node")
+    hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    families = materialize(shared.join(hubs, "key").select("hub", "node").distinct(), "families")
+    sets = materialize(read_sets(families.select("node").distinct()), "sets")
+
+    stars = families.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    stars = stars.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("one")), "a")
+    stars = stars.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("other")), "b")
+    links = materialize(stars.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint"), "links")
     found = components(links)
 
-    label = F.coalesce("component", "node").alias("label")
-    labelled = materialize(shared.select("key", "node").join(found, "node", "left").select("key", "node", label), "labelled")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    left = labelled.join(mixed.select("key"), "key", "left_semi")
-    right = left.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    pairs = left.join(right, "key").where("label < other_label")
-    pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    more = materialize(verify(materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")), "links")
+    families = families.join(found, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("label"))
+    families = families.join(sets.select("node", F.length("hashes").alias("bytes")), "node")
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_RECORDS, F.sum("bytes") / TILE_BYTES)).cast("int").alias("tiles")
+    mixed = families.groupBy("hub").agg(tiles, F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
+    mixed = mixed.where("members > 2 and low < high").select("hub", "tiles")
+    members = families.join(mixed, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    members = members.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    members = members.select("hub", "node", "label", F.least("tile", "meets").alias("one"), F.greatest("tile", "meets").alias("other"))
+    more = members.join(sets, "node").groupBy("hub", "one", "other").applyInArrow(_link_members(percent), "a bigint, b bigint")
+    more = materialize(more, "links")
     return found if more.isEmpty() else components(links.union(more))
 
 
+def local_components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """The smallest index that links ``a, b`` lead to from each index."""
+    label = np.arange(size)
+    while True:
+        new = label.copy()
+        np.minimum.at(new, a, label[b])
+        np.minimum.at(new, b, label[a])
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
+def _link_members(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links ``a, b`` that join records of different labels, one less than they join."""
+
+    def join(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, label = table["node"].to_numpy(), table["label"].to_numpy()
+        values, sizes = _values(table["hashes"].chunk(0))
+        owner = np.repeat(np.arange(len(node)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        begins = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+        times = np.diff(np.append(begins, len(values)))
+        number = np.repeat(np.cumsum(times > 1) - 1, times)
+        number, owner = number[(often := np.repeat(times > 1, times))], owner[often]
+        common, step = np.zeros((len(node), len(node))), 4096
+        for first in range(0, int(number[-1]) + 1 if len(number) else 0, step):
+            own = slice(*np.searchsorted(number, [first, first + step]))
+            held = np.zeros((len(node), step), np.float32)
+            held[owner[own], number[own] - first] = 1
+            common += held @ held.T
+        linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (label[:, None] != label)
+        root = local_components(*np.nonzero(linked), len(node))
+        moved = np.flatnonzero(root != np.arange(len(node)))
+        return pa.table({"a": node[root[moved]], "b": node[moved]})
+
+    return join
+
+
 def _values(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All hashes of a column of packed sets, and how many each set has."""
     _, offsets, data = sets.buffers()

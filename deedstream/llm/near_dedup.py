@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.hashing import hash_words, mix, ngrams, text_slices
-from deedstream.llm.linking import connect, similar_sets
+from deedstream.llm.linking import connect
 from deedstream.llm.storage import materialize
 
 SYMBOLS, CHUNKS, WIDTH = 48, 9, 5
@@ -76,7 +76,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(_shingle_sets(batch.column("text")))
         columns = [pa.array([_set_hash(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "shingles"])
+        yield pa.RecordBatch.from_arrays(columns, ["node", "hashes"])
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -96,17 +96,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "nodes")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        ids = wanted.join(nodes, "node").select(F.col("first_id")).distinct()
+    def read_sets(wanted: DataFrame) -> DataFrame:
+        ids = wanted.join(nodes, "node").select("first_id").distinct()
         found = texts.join(ids, texts["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
-        sets = found.mapInArrow(_sets, "node bigint, shingles binary").join(wanted, "node", "left_semi")
-        sets = materialize(sets.dropDuplicates(["node"]), "sets")
-        pairs = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
-        pairs = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-        return pairs.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint")
+        return found.mapInArrow(_sets, "node bigint, hashes binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
-    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), verify)
+    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_sets, percent)
     labelled = nodes.select("node", "first_id").join(found, "node", "left")
     labelled = labelled.select("node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

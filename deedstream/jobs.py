@@ -15,7 +15,7 @@ from deedstream.functions.parsing import month_start
 from deedstream.operators import analytics, audits, cleaning, dedupe, explore, metrics
 from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
-from deedstream.plans.materialize import materialize_metrics
+from deedstream.plans.materialize import materialize_metrics, refresh_metrics
 from deedstream.plans.store import SALES_COLUMNS, SalesStore, conform
 from deedstream.schema import ARRIVAL, SALE_KEY
 from deedstream.session import configure, new_folder
@@ -63,6 +63,12 @@ def _zip_ppsf(spark, folder):
     return metrics.monthly_table(_metric_input(spark, folder, PPSF, ["zip_code"]), PPSF, ["zip_code"])
 
 
+def _zip_months(spark, folder):
+    """Each ZIP's months with sales."""
+    sales = metrics.with_month(sales_rows(spark, folder, "zip_code"))
+    return sales.where(F.col("zip_code").isNotNull()).select("zip_code", "month").distinct()
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return files.write_and_read_parquet(spark, df, f"{new_folder(spark, name)}/{name}")
 
@@ -114,13 +120,13 @@ def build_sales_table(spark, folder):
     """Merge every landed batch into the month-partitioned sales table (written)."""
     store = SalesStore(spark, new_folder(spark, "sales_store"))
     clean = clean_rows(spark, folder)
-    store.merge(clean, commit_id=0, batches=[])
+    store.merge(clean, batches=[])
     return store.read()
 
 
 def sales_table_readback(spark, folder):
     store = SalesStore(spark, new_folder(spark, "sales_store"))
-    store.merge(clean_rows(spark, folder), commit_id=0, batches=[])
+    store.merge(clean_rows(spark, folder), batches=[])
     stored = store.read_stored()
     return stored.select(*SALES_COLUMNS, F.col("sale_month").cast("timestamp_ntz").alias("sale_month"))
 
@@ -160,7 +166,7 @@ def resend_field_changes(spark, folder):
 
 
 def price_corrections(spark, folder):
-    return dedupe.price_corrections(sales_rows(spark, folder))
+    return dedupe.price_corrections(sales_rows(spark, folder, *ARRIVAL))
 
 
 # ---- metrics -----------------------------------------------------------------------
@@ -226,7 +232,7 @@ def approx_median_ppsf_zip_monthly(spark, folder):
 
 
 def sale_ppsf(spark, folder):
-    rows = metrics.ppsf_rows(sales_rows(spark, folder))
+    rows = metrics.ppsf_rows(sales_rows(spark, folder, "zip_code", "gross_sqft"))
     return rows.select(
         "block", "lot", "sale_date", "sale_price", "zip_code",
         month_start(F.col("sale_date")).alias("month"), "area", "ppsf",
@@ -247,17 +253,17 @@ def metrics_incremental_refresh(spark, folder):
 
 def metrics_materialize(spark, folder):
     root = new_folder(spark, "metrics")
-    written = materialize_metrics(spark, sales_rows(spark, folder), root)
+    written = materialize_metrics(spark, sales_rows(spark, folder, "zip_code", "gross_sqft"), root)
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
 # ---- serving -----------------------------------------------------------------------
 def distinct_zips(spark, folder):
-    return explore.distinct_zips(_zip_price(spark, folder))
+    return explore.distinct_zips(sales_rows(spark, folder, "zip_code"))
 
 
 def default_zip(spark, folder):
-    return explore.default_zip(explore.distinct_zips(_zip_price(spark, folder)))
+    return explore.default_zip(explore.distinct_zips(sales_rows(spark, folder, "zip_code")))
 
 
 def zip_series(spark, folder):
@@ -283,7 +289,7 @@ def zip_transactions(spark, folder):
 def view_transaction_counts(spark, folder):
     views = read_zip_views(spark, folder)
     drill = explore.transactions(views, sales_rows(spark, folder))
-    return explore.view_transaction_counts(views, explore.distinct_zips(_zip_price(spark, folder)), drill)
+    return explore.view_transaction_counts(views, explore.distinct_zips(sales_rows(spark, folder, "zip_code")), drill)
 
 
 def transactions_csv_export(spark, folder):
@@ -317,31 +323,31 @@ def field_presence_by_batch(spark, folder):
 
 
 def zip_count_reconciliation(spark, folder):
-    sales = sales_rows(spark, folder)
+    sales = sales_rows(spark, folder, "zip_code")
     return audits.zip_count_reconciliation(
         sales, metrics.monthly_table(sales, PRICE), metrics.monthly_table(sales, PRICE, ["zip_code"])
     )
 
 
 def ppsf_coverage_monthly(spark, folder):
-    sales = sales_rows(spark, folder)
+    sales = sales_rows(spark, folder, "gross_sqft")
     return audits.ppsf_coverage_monthly(metrics.monthly_table(sales, PRICE), metrics.monthly_table(sales, PPSF))
 
 
 def neighborhood_text_variants(spark, folder):
-    return audits.neighborhood_text_variants(sales_rows(spark, folder))
+    return audits.neighborhood_text_variants(sales_rows(spark, folder, "neighborhood"))
 
 
 def zip_borough_conflicts(spark, folder):
-    return audits.zip_borough_conflicts(sales_rows(spark, folder))
+    return audits.zip_borough_conflicts(sales_rows(spark, folder, "zip_code", "borough"))
 
 
 def sales_month_partition_stats(spark, folder):
-    return audits.sales_month_partition_stats(sales_rows(spark, folder))
+    return audits.sales_month_partition_stats(sales_rows(spark, folder, *ARRIVAL))
 
 
 def zip_month_gaps(spark, folder):
-    return audits.zip_month_gaps(_zip_price(spark, folder))
+    return audits.zip_month_gaps(_zip_months(spark, folder))
 
 
 def late_sales_by_lag(spark, folder):
@@ -358,31 +364,31 @@ def zip_yoy_change(spark, folder):
 
 
 def top_zip_price_growth(spark, folder, year_from=2022, year_to=2023, min_sales=20, k=10):
-    return analytics.top_zip_price_growth(sales_rows(spark, folder), year_from, year_to, min_sales, k)
+    return analytics.top_zip_price_growth(sales_rows(spark, folder, "zip_code"), year_from, year_to, min_sales, k)
 
 
 def repeat_sale_pairs(spark, folder):
-    return analytics.repeat_sale_pairs(sales_rows(spark, folder))
+    return analytics.repeat_sale_pairs(sales_rows(spark, folder, "borough"))
 
 
 def price_band_monthly(spark, folder):
-    return analytics.price_band_monthly(sales_rows(spark, folder))
+    return analytics.price_band_monthly(sales_rows(spark, folder, *ARRIVAL))
 
 
 def zip_share_yearly(spark, folder):
-    return analytics.zip_share_yearly(sales_rows(spark, folder))
+    return analytics.zip_share_yearly(sales_rows(spark, folder, "zip_code"))
 
 
 def approx_distinct_properties_zip(spark, folder):
-    return analytics.approx_distinct_properties_zip(sales_rows(spark, folder))
+    return analytics.approx_distinct_properties_zip(sales_rows(spark, folder, "zip_code", "borough"))
 
 
 def approx_top_zips(spark, folder):
-    return analytics.approx_top_zips(sales_rows(spark, folder))
+    return analytics.approx_top_zips(sales_rows(spark, folder, "zip_code"))
 
 
 def approx_price_deciles_borough(spark, folder):
-    return analytics.approx_price_deciles_borough(sales_rows(spark, folder))
+    return analytics.approx_price_deciles_borough(sales_rows(spark, folder, "borough"))
 
 
 # ---- API pages and ingest ----------------------------------------------------------
@@ -477,16 +483,10 @@ def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     store = SalesStore(spark, f"{root}/store")
     union = _with_landed(spark, folder, landing)
     clean = cleaning.clean_sales(union)
-    phases = store.batch_phases()
-    pending = sorted(b for b in _batch_ids(union.select("_batch_id")) if phases.get(b) != "committed")
+    pending = sorted(set(_batch_ids(union.select("_batch_id"))) - store.committed_batches())
     if pending:
-        todo = clean.where(F.col("_batch_id").isin(pending))
-        store.merge(todo, commit_id=max(pending), batches=pending)
-        written = materialize_metrics(spark, store.read(), f"{root}/metrics")
-    else:
-        written = [(n, spark.read.parquet(f"{root}/metrics/{n}").count())
-                   for n in metrics.applicable_tables(SALES_COLUMNS)]
-    written = [("sales", store.read().count())] + written
+        store.merge(clean.where(F.col("_batch_id").isin(pending)), batches=pending)
+    written = [("sales", store.read().count())] + refresh_metrics(spark, store, f"{root}/metrics")
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 

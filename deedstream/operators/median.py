@@ -41,13 +41,11 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def grouped_median(df: DataFrame, keys: list[str], value: str,
-                   count_name: str = "n", median_name: str = "median",
-                   materialize: bool = True) -> DataFrame:
+                   count_name: str = "n", median_name: str = "median") -> DataFrame:
     """Per group of ``keys``: the row count of non-null ``value`` and its exact median.
 
-    Groups whose values are all null are left out. ``keys`` must be non-empty. With
-    ``materialize`` the (group, value, count) table is checkpointed once, so the input
-    plan is not computed twice; callers with a small input may skip it.
+    Groups whose values are all null are left out. ``keys`` must be non-empty. Both
+    selection steps read the counts of one shuffle, which Spark reuses.
     """
     if not keys:
         raise ValueError("grouped_median needs at least one grouping column")
@@ -58,10 +56,6 @@ def grouped_median(df: DataFrame, keys: list[str], value: str,
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", value_bucket(F.col("_v")))
     )
-    if materialize:
-        # Both selection steps read these counts; checkpointing them (to the shared
-        # checkpoint folder) computes the input plan once and cuts its lineage.
-        counted = counted.checkpoint(eager=True)
     per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     group_w = Window.partitionBy(*keys)
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(

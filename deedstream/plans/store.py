@@ -2,19 +2,16 @@
 
 Layout under a root folder (on the cluster's shared storage):
 
-* ``sales/sale_month=YYYY-MM-DD/``  the published table;
-* ``changes/_batch_id=<id>/``       change rows written with each batch's commit;
-* ``_staging/<commit>/``            merged months and change rows of a commit in flight;
-* ``_commits/``                     control table: (commit, batches, phase, time).
-
-A commit merges new clean rows into only the months they touch. It first writes the
-merged months and change rows to a staging folder and records phase 'staged'; it then
-publishes them by dynamic partition overwrite (replacing just those month folders and
-the batch's change folder) and records phase 'committed'. A job stopped before
-'staged' redoes the commit from the unchanged table; a job stopped after 'staged'
-republishes from the staged copy, so a commit is never half-applied for good and
-replays are no-ops. The sale key includes sale_date, so copies of one sale always
-share a month and merging month by month is exact.
+* ``sales/version=<name>/sale_month=YYYY-MM-DD/``  the months that one commit merged;
+* ``changes/version=<name>/``                      the change rows of that commit;
+* ``_commits/``                                    one row per commit.
+
+A commit merges new clean rows into only the months they touch and writes those months
+once, into a version folder of its own. One row in the control table then makes the
+version current, all months at once: readers take each month from the latest commit
+that holds it. A job stopped before that row leaves the previous commit as it was, and a
+restart merges the batch again into a new version. The sale key includes sale_date, so
+copies of one sale always share a month and merging month by month is exact.
 
 Writes use Spark's ``rebalance`` hint on the partition column: adaptive execution
 sizes the write tasks and splits a month that is much larger than the others, so a
@@ -23,13 +20,16 @@ hot month is written by many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedstream.functions.parsing import month_start
 from deedstream.operators.dedupe import keep_latest
 from deedstream.schema import ARRIVAL, CANONICAL_COLUMNS, SALE_KEY
+from deedstream.sources.tables import read_if_written
 
 SALES_SCHEMA = T.StructType(
     [
@@ -52,7 +52,7 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("old_row_pos", T.LongType()),
     ]
 )
-COMMITS_SCHEMA = "commit_id bigint, batches array<bigint>, phase string, at timestamp"
+COMMITS_SCHEMA = "commit bigint, batches array<bigint>, months array<date>, version string, at timestamp"
 
 
 def conform(clean: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _month_of(df: DataFrame) -> DataFrame:
 
 
 class SalesStore:
-    """A month-partitioned, keep-latest sales table with staged, idempotent commits."""
+    """A month-partitioned, keep-latest sales table with atomic, idempotent commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -78,139 +78,119 @@ class SalesStore:
         self.commits_path = f"{self.root}/_commits"
 
     # ---- reading -------------------------------------------------------------
-    def _read_or_empty(self, path: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # a table that was never written reads as empty
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+    def commits(self) -> DataFrame:
+        return read_if_written(self.spark, self.commits_path, COMMITS_SCHEMA)
+
+    def history(self) -> list:
+        """All commits in order; one small row each, never the sales themselves."""
+        return sorted(self.commits().collect(), key=lambda c: c.commit)
+
+    def _read_versions(self, months: dict) -> DataFrame:
+        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("version", T.StringType())])
+        if not months:
+            return self.spark.createDataFrame([], schema).drop("version")
+        paths = [f"{self.table_path}/version={v}/sale_month={m}" for m, v in sorted(months.items())]
+        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(*paths).drop("version")
 
     def read_stored(self) -> DataFrame:
         """Stored rows with the partition column ``sale_month`` (a date)."""
-        return self._read_or_empty(self.table_path, STORED_SCHEMA)
+        return self._read_versions(_current_months(self.history()))
 
     def read(self) -> DataFrame:
         """The sales table, read from storage, in the sales column order."""
         return self.read_stored().select(*SALES_COLUMNS)
 
     def read_changes(self) -> DataFrame:
-        return self._read_or_empty(self.changes_path, CHANGE_SCHEMA).select(*CHANGE_SCHEMA.fieldNames())
+        """The change rows of all commits."""
+        versions = [c.version for c in self.history()]
+        schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("version", T.StringType())])
+        changes = read_if_written(self.spark, self.changes_path, schema)
+        return changes.where(F.col("version").isin(versions)).select(*CHANGE_SCHEMA.fieldNames())
 
-    def commits(self) -> DataFrame:
-        return self._read_or_empty(self.commits_path, COMMITS_SCHEMA)
-
-    def batch_phases(self) -> dict[int, str]:
-        """Latest phase per batch id ('staged' or 'committed'); a small control table."""
-        rows = (
-            self.commits()
-            .select(F.explode("batches").alias("b"), "phase")
-            .groupBy("b")
-            .agg(F.max(F.when(F.col("phase") == "committed", 2).otherwise(1)).alias("p"))
-            .collect()
-        )
-        return {r.b: ("committed" if r.p == 2 else "staged") for r in rows}
+    def committed_batches(self) -> set[int]:
+        return {b for c in self.history() for b in c.batches}
 
     # ---- writing -------------------------------------------------------------
-    def _record(self, commit_id: int, batches: list[int], phase: str) -> None:
-        self.spark.createDataFrame(
-            [(commit_id, batches, phase)], "commit_id bigint, batches array<bigint>, phase string"
-        ).withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
-            self.commits_path
-        )
-
-    def _staging(self, commit_id: int) -> str:
-        return f"{self.root}/_staging/{commit_id}"
-
-    def stage(self, clean: DataFrame, commit_id: int, batches: list[int],
-              with_changes: bool = False, months=None) -> None:
-        """Merge clean rows into their months and write the result to staging.
-
-        ``months`` (the sale months the rows touch) is computed when not given; it is
-        a list bounded by the calendar, never the rows themselves.
+    def write_version(self, clean: DataFrame, history: list, with_changes: bool = False, months=None) -> tuple[str, list]:
+        """Write the months that clean rows touch, merged with the stored ones.
+
+        Returns the version's name and months; it isn't current before ``commit``.
+        ``months`` is found when not given; it is a list bounded by the calendar.
         """
-        new = _month_of(conform(clean))
-        if months is None:
+        new, current = _month_of(conform(clean)), _current_months(history)
+        if months is None and current:
             months = [r.sale_month for r in new.select("sale_month").distinct().collect()]
-        staging = self._staging(commit_id)
-        old = self.read_stored()
-        if months:
-            old = old.where(F.col("sale_month").isin(months))
-        else:
-            old = old.limit(0)
-        merged = _month_of(keep_latest(old.select(*SALES_COLUMNS).unionByName(new.select(*SALES_COLUMNS)), SALE_KEY))
-        (merged.hint("rebalance", "sale_month").write.mode("overwrite")
-         .partitionBy("sale_month").parquet(f"{staging}/sales"))
-        if with_changes:
-            changes = change_rows(old.select(*SALES_COLUMNS), new.select(*SALES_COLUMNS))
-            changes.write.mode("overwrite").parquet(f"{staging}/changes")
-        self._record(commit_id, batches, "staged")
-
-    def publish(self, commit_id: int, batches: list[int], with_changes: bool = False) -> None:
-        """Replace the staged months (and the batch's change rows) in the table."""
-        staging = self._staging(commit_id)
-        staged = self.spark.read.schema(STORED_SCHEMA).parquet(f"{staging}/sales")
-        (staged.hint("rebalance", "sale_month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_month").parquet(self.table_path))
+        old = self._read_versions({m: v for m, v in current.items() if m in set(months or [])}).select(*SALES_COLUMNS)
+        new = new.select(*SALES_COLUMNS)
+        version = uuid.uuid4().hex
+        merged = _month_of(keep_latest(old.unionByName(new) if current else new, SALE_KEY))
+        folder = f"{self.table_path}/version={version}"
+        merged.hint("rebalance", "sale_month").write.partitionBy("sale_month").parquet(folder)
         if with_changes:
-            ch = self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{staging}/changes")
-            (ch.hint("rebalance", "_batch_id").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_batch_id").parquet(self.changes_path))
-        self._record(commit_id, batches, "committed")
-
-    def merge(self, clean: DataFrame, commit_id: int, batches: list[int] | None = None,
-              with_changes: bool = False) -> None:
-        """Stage and publish one commit of clean rows (all of one batch, or many)."""
-        batches = batches if batches is not None else [commit_id]
-        self.stage(clean, commit_id, batches, with_changes)
-        self.publish(commit_id, batches, with_changes)
-
-    def merge_batch(self, clean: DataFrame, batch_id: int, with_changes: bool = False,
-                    phases: dict | None = None) -> bool:
+            change_rows(old, new).write.parquet(f"{self.changes_path}/version={version}")
+        if months is None:
+            written = self.spark.read.schema(STORED_SCHEMA).parquet(folder)
+            months = [r.sale_month for r in written.select("sale_month").distinct().collect()]
+        return version, months
+
+    def commit(self, history: list, batches: list[int], version: str, months: list) -> None:
+        """Make a written version current; ``history`` gets the new commit."""
+        number = history[-1].commit + 1 if history else 1
+        row = self.spark.createDataFrame([(number, batches, months, version, None)], COMMITS_SCHEMA)
+        row = row.withColumn("at", F.current_timestamp())
+        row.coalesce(1).write.mode("append").parquet(self.commits_path)
+        history.append(Row(commit=number, batches=batches, months=months, version=version))
+
+    def merge(self, clean: DataFrame, batches: list[int], with_changes: bool = False) -> None:
+        """Merge clean rows (of one batch, or many) as one commit."""
+        history = self.history()
+        self.commit(history, batches, *self.write_version(clean, history, with_changes))
+
+    def merge_batch(self, clean: DataFrame, batch_id: int, with_changes: bool = False) -> bool:
         """Merge one batch's clean rows as its own commit; False when already committed."""
-        phases = self.batch_phases() if phases is None else phases
-        phase = phases.get(batch_id)
-        if phase == "committed":
+        if batch_id in self.committed_batches():
             return False
-        if phase != "staged":
-            self.stage(clean, batch_id, [batch_id], with_changes)
-        self.publish(batch_id, [batch_id], with_changes)
+        self.merge(clean, [batch_id], with_changes)
         return True
 
-    def merge_batches(self, clean: DataFrame, batch_ids, with_changes: bool = False) -> list[int]:
+    def merge_batches(self, clean: DataFrame, batch_ids, with_changes: bool = False, after_commit=None) -> list[int]:
         """Merge the given batches of ``clean`` one at a time in ascending order.
 
-        Batches already committed are skipped (a replay changes nothing); a batch left
-        staged by an interrupted run is republished from its staged copy. The pending
-        batches' clean rows are first written once, partitioned by batch, so each
-        commit reads only its own batch folder. Returns the batch ids merged.
+        Batches already committed are skipped (a replay changes nothing). The pending
+        batches' clean rows are first written once, partitioned by batch, so each commit
+        reads only its own batch folder. ``after_commit()`` runs after each commit.
+        Returns the batch ids merged.
         """
-        phases = self.batch_phases()
-        pending = [b for b in sorted(batch_ids) if phases.get(b) != "committed"]
+        history = self.history()
+        committed = {b for c in history for b in c.batches}
+        pending = [b for b in sorted(batch_ids) if b not in committed]
         if not pending:
             return []
-        incoming_path = f"{self.root}/_incoming"
+        incoming_path = f"{self.root}/_incoming/{uuid.uuid4().hex}"
         todo = _month_of(conform(clean).where(F.col("_batch_id").isin(pending)))
-        (todo.hint("rebalance", "_batch_id").write.mode("overwrite")
-         .partitionBy("_batch_id").parquet(incoming_path))
-        incoming = self.spark.read.schema(
-            T.StructType([f for f in STORED_SCHEMA.fields if f.name != "_batch_id"]
-                         + [T.StructField("_batch_id", T.LongType())])
-        ).parquet(incoming_path)
+        todo.hint("rebalance", "_batch_id").write.partitionBy("_batch_id").parquet(incoming_path)
         # (batch, month) pairs: bounded by batches x calendar months.
         touched: dict[int, list] = {}
-        for r in incoming.select("_batch_id", "sale_month").distinct().collect():
+        for r in self.spark.read.schema(STORED_SCHEMA).parquet(incoming_path).select("_batch_id", "sale_month").distinct().collect():
             touched.setdefault(r._batch_id, []).append(r.sale_month)
         for b in pending:
-            if phases.get(b) != "staged":
-                rows = incoming.where(F.col("_batch_id") == F.lit(b)).select(*SALES_COLUMNS)
-                self.stage(rows, b, [b], with_changes, months=touched.get(b, []))
-            self.publish(b, [b], with_changes)
+            if b in touched:
+                reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", incoming_path)
+                rows = reader.parquet(f"{incoming_path}/_batch_id={b}")
+                version = self.write_version(rows, history, with_changes, months=touched[b])
+            else:  # no clean row
+                version = ("", [])
+            self.commit(history, [b], *version)
+            if after_commit is not None:
+                after_commit()
         return pending
 
 
+def _current_months(history: list) -> dict:
+    """The version that holds each month: that of the latest commit with the month."""
+    return {m: c.version for c in history for m in c.months}
+
+
 def change_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per sale key of ``new``: 'insert' when no stored row has the key, else 'update'
     when the new batch's latest copy replaces the stored row.

@@ -21,10 +21,11 @@ RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 def parsed_records(body: Column) -> Column:
     """The body's records, or null when it is not a complete JSON array of objects."""
-    trimmed = F.trim(body)
-    arr = F.from_json(body, RECORDS, {"mode": "PERMISSIVE"})
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
-    return F.when(shaped & ~F.exists(arr, lambda r: r.isNull()), arr)
+    # Inside an object, an array that ends early or late spoils the keys around it.
+    whole = F.concat(F.lit('{"records":'), body, F.lit(',"end":1}'))
+    records = F.from_json(whole, T.StructType([T.StructField("records", RECORDS)]))["records"]
+    closed = F.json_object_keys(whole) == F.array(F.lit("records"), F.lit("end"))
+    return F.when(closed & ~F.exists(records, lambda r: r.isNull()), records)
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

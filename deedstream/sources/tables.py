@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,3 +24,16 @@ def read_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_zip_views(spark: SparkSession, folder: str) -> DataFrame:
     """Saved dashboard views: selected ZIPs, metric and rolling window."""
     return read_table(spark, folder, "zip_views")
+
+
+def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a table that earlier runs may have written; empty if its path doesn't exist.
+
+    Every other error is raised: a table that can't be read isn't an empty one.
+    """
+    try:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

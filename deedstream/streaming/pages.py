@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from deedstream.plans import ingest as ingest_plan
 from deedstream.session import configure
 from deedstream.sources.pages import classify_pages
+from deedstream.sources.tables import read_if_written
 
 PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, page_offset bigint, page_limit int, "
@@ -41,13 +42,6 @@ def decided_runs(seen: DataFrame) -> DataFrame:
     return per_run.where(complete | failed).select("run_id")
 
 
-def _read(spark, path, schema):
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def stream_land_pages(spark: SparkSession, pages_dir: str, root: str,
                       pages_per_trigger: int = 4) -> DataFrame:
     """Land every decided run from a stream of page files; returns the landed rows."""
@@ -57,10 +51,10 @@ def stream_land_pages(spark: SparkSession, pages_dir: str, root: str,
 
     def handle(pages: DataFrame, epoch_id: int) -> None:
         pages.write.mode("append").parquet(seen_path)
-        seen = _read(spark, seen_path, PAGE_SCHEMA).dropDuplicates(["page_id"])
-        done = _read(spark, decided_path, DECIDED_SCHEMA).select("run_id")
-        ready = decided_runs(seen).join(done, "run_id", "left_anti")
-        ready_ids = sorted(r.run_id for r in ready.collect())
+        done = read_if_written(spark, decided_path, DECIDED_SCHEMA).select("run_id")
+        # Pages of decided runs aren't parsed again.
+        seen = read_if_written(spark, seen_path, PAGE_SCHEMA).join(done, "run_id", "left_anti").dropDuplicates(["page_id"])
+        ready_ids = sorted(r.run_id for r in decided_runs(seen).collect())
         if not ready_ids:
             return
         run_pages = seen.where(F.col("run_id").isin(ready_ids))

@@ -76,6 +76,31 @@ def test_land_and_read_back(spark, pages):
     assert again.landed == [] and ingest.read_landed(spark, f"{root}/b").count() == 5
 
 
+def test_a_late_run_lands_and_a_named_run_lands_again(spark, pages):
+    root = _root(spark)
+    assert ingest.ingest(spark, pages.where("run_id = 500"), f"{root}/b", f"{root}/c").landed == [500]
+    assert ingest.ingest(spark, pages, f"{root}/b", f"{root}/c").landed == [100]
+    newer = spark.createDataFrame([_page(1, 500, 0, _records("2025-08-01")), _page(2, 500, 2, "[]")], PAGE_COLS)
+    assert ingest.ingest(spark, newer, f"{root}/b", f"{root}/c", again=[500]).landed == [500]
+    rows = ingest.read_landed(spark, f"{root}/b").collect()
+    assert sorted((r._batch_id, r.sale_date) for r in rows)[-1] == (500, "2025-08-01") and len(rows) == 4
+
+
+def test_unreadable_tables_are_not_empty(spark, tmp_path):
+    (tmp_path / "part-0.parquet").write_text("made up: not a Parquet file")
+    with pytest.raises(Exception):
+        ingest.read_cursor(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("body, usable", [
+    ('[{"a":"1"}]\n', True), (" \n[ ]\r\n", True), ('[{"a":"1"}] x]', False), ('[{"a":"1"}]]', False), ('[{"a":"1"}]}]', False),
+    ('[{"a":"1"}],"b":[2]', False), ("[1]", False), ('{"a":[]}', False), ("", False), (None, False), ('[{"a":', False),
+])
+def test_only_complete_arrays_of_objects_are_usable(spark, body, usable):
+    page = spark.createDataFrame([_page(1, 1, 0, body)], PAGE_COLS)
+    assert page_source.classify_pages(page).first()["usable"] == usable
+
+
 def test_records_beyond_the_page_cap_fail(spark, pages):
     root = _root(spark)
     with pytest.raises(ingest.PageCapExceeded):

@@ -36,7 +36,7 @@ def test_metric_input_scan_reads_only_needed_columns(spark, small_dir):
 
 def test_zip_and_month_filters_reach_the_stored_table_scan(spark):
     store = SalesStore(spark, f"{shared_root(spark)}/plan-test-{uuid.uuid4().hex[:8]}")
-    store.merge(cleaning.clean_sales(spark.createDataFrame(ROWS, COLS)), commit_id=0, batches=[])
+    store.merge(cleaning.clean_sales(spark.createDataFrame(ROWS, COLS)), batches=[])
     q = store.read_stored().where(
         (F.col("zip_code") == "10027") & (F.col("sale_month") == F.lit("2025-05-01").cast("date"))
     )

@@ -44,14 +44,15 @@ def test_replaying_committed_batches_changes_nothing(spark, clean):
     assert store.commits().count() == commits
 
 
-def test_restart_after_staging_republishes(spark, clean):
+def test_a_stop_before_the_commit_changes_nothing(spark, clean):
     root = _root(spark)
     store = SalesStore(spark, root)
     store.merge_batches(clean, [1])
-    # Stop after staging batch 2, before publishing it.
-    store.stage(clean.where("_batch_id = 2"), 2, [2])
-    assert store.batch_phases()[2] == "staged"
-    assert "A2" not in {r.address for r in store.read().collect()}
+    before = _rows(store.read())
+    # Stop after writing the months of batch 2, before making them current.
+    store.write_version(clean.where("_batch_id = 2"), store.history(), with_changes=True)
+    assert _rows(SalesStore(spark, root).read()) == before
+    assert SalesStore(spark, root).read_changes().isEmpty()
     restarted = SalesStore(spark, root)
     assert restarted.merge_batches(clean, [1, 2]) == [2]
     assert _rows(restarted.read()) == _rows(conform(dedupe.keep_latest(clean)))

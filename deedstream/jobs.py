@@ -266,20 +266,23 @@ def default_zip(spark, folder):
     return explore.default_zip(explore.distinct_zips(sales_rows(spark, folder, "zip_code")))
 
 
+def _view_tables(spark, folder):
+    """Saved views, and the price and PPSF tables of the ZIPs that they select."""
+    views = read_zip_views(spark, folder)
+    sales = explore.selected_sales(views, sales_rows(spark, folder, "zip_code", "gross_sqft"))
+    return views, metrics.monthly_table(sales, PRICE, ["zip_code"]), metrics.monthly_table(sales, PPSF, ["zip_code"])
+
+
 def zip_series(spark, folder):
-    return explore.zip_series(read_zip_views(spark, folder), _zip_price(spark, folder), _zip_ppsf(spark, folder))
+    return explore.zip_series(*_view_tables(spark, folder))
 
 
 def zip_series_selected_window_all(spark, folder):
-    return explore.zip_series_all_windows(
-        read_zip_views(spark, folder), _zip_price(spark, folder), _zip_ppsf(spark, folder)
-    )
+    return explore.zip_series_all_windows(*_view_tables(spark, folder))
 
 
 def view_latest_window_values(spark, folder):
-    return explore.latest_window_values(
-        read_zip_views(spark, folder), _zip_price(spark, folder), _zip_ppsf(spark, folder)
-    )
+    return explore.latest_window_values(*_view_tables(spark, folder))
 
 
 def zip_transactions(spark, folder):

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedstream.functions.parsing import month_start
+
 DEFAULT_ZIP = "10027"
 DEFAULT_WINDOW = 12
 
@@ -63,12 +65,9 @@ def view_selections(views: DataFrame) -> DataFrame:
     )
 
 
-def _rolled(table: DataFrame, median: str, w) -> F.Column:
-    return (
-        F.when(w == 3, F.col(f"{median}_rolling_3m"))
-        .when(w == 6, F.col(f"{median}_rolling_6m"))
-        .when(w == 12, F.col(f"{median}_rolling_12m"))
-    )
+def selected_sales(views: DataFrame, sales: DataFrame) -> DataFrame:
+    """Sales in the ZIPs that any view selects."""
+    return sales.join(view_selections(views).select("zip_code").distinct(), "zip_code", "left_semi")
 
 
 def _series_rows(sel: DataFrame, price: DataFrame, ppsf: DataFrame) -> DataFrame:
@@ -172,12 +171,24 @@ def view_transaction_counts(views: DataFrame, zips: DataFrame, drill: DataFrame)
 def page(sales: DataFrame, page_offset: int = 0, page_limit: int = 50_000) -> DataFrame:
     """Rows ``page_offset+1 .. page_offset+page_limit`` of the newest-first order.
 
-    The position is a global row number computed over a range-partitioned sort: each
-    task numbers its own slice and adds the row count of earlier slices, so no single
-    task sees the whole table.
+    Counts per month tell which months hold the page, and only those are merged and
+    sorted; ``row_number`` is the position in the whole table.
     """
-    ordered = sales.orderBy(*newest_first())
-    numbered = global_row_number(ordered)
+    month = month_start(F.col("sale_date")).alias("month")
+    counts = sales.groupBy(month).agg(F.count(F.lit(1)).alias("held")).orderBy(F.col("month").desc()).collect()
+    held, before, skipped = [], 0, 0
+    for row in counts:  # one row per calendar month
+        if before + row.held <= page_offset:
+            skipped += row.held
+        elif before < page_offset + page_limit:
+            held.append(row.month)
+        before += row.held
+    if not held:
+        return sales.where(F.lit(False)).withColumn("row_number", F.lit(0).cast("bigint"))
+    oldest, after = F.lit(held[-1]).cast("timestamp_ntz"), F.add_months(F.lit(held[0]), 1).cast("timestamp_ntz")
+    chosen = sales.where((F.col("sale_date") >= oldest) & (F.col("sale_date") < after))
+    numbered = global_row_number(chosen.orderBy(*newest_first()))
+    numbered = numbered.withColumn("row_number", F.col("row_number") + F.lit(skipped).cast("bigint"))
     return numbered.where(
         (F.col("row_number") > page_offset) & (F.col("row_number") <= page_offset + page_limit)
     )
@@ -206,6 +217,6 @@ def global_row_number(ordered: DataFrame) -> DataFrame:
             F.lit(0),
         ),
     ).select("_pid", "_start")
-    return tagged.join(F.broadcast(offsets), "_pid").withColumn(
+    return tagged.join(offsets, "_pid").withColumn(
         "row_number", (F.col("_start") + F.col("_pos") + 1).cast("bigint")
     ).drop("_pid", "_mid", "_pos", "_start")

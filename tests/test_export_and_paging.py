@@ -38,6 +38,21 @@ def test_csv_quotes_spaces_and_plain_prices(spark):
         (9, 1, '1 "A", ST', "12500000"), (9, 2, "  edge  ", "650000.5")]
 
 
+def test_csv_gives_back_every_field(spark):
+    # Made-up sales with line breaks, empty text and extreme prices.
+    address = ["two\nlines", "", None, 'a "b"\r\nc', " ,\\", "\t"]
+    price = ["1e-11", "1e39", "0.001", "123.456", "1.5e7", "100"]
+    rows = [(1, k, "7", str(k), "2025-01-02", p, "10001", None, a) for k, (a, p) in enumerate(zip(address, price))]
+    sales = conform(dedupe.keep_latest(cleaning.clean_sales(spark.createDataFrame(rows, COLS))))
+    views = spark.createDataFrame([(9, ["10001"], "median_price", None)], VIEW_COLS)
+    path = f"{shared_root(spark)}/csv-test-{uuid.uuid4().hex[:8]}"
+    files.export_transactions_csv(explore.transactions(views, sales), path)
+    back = files.read_transactions_csv(spark, path).orderBy("line_no").collect()
+    assert [r.address for r in back] == address
+    assert [r.line_no for r in back] == [1, 2, 3, 4, 5, 6]
+    assert [r.sale_price for r in back] == ["0.00000000001", "1" + "0" * 39, "0.001", "123.456", "15000000", "100"]
+
+
 def test_pages_cover_the_table_once(spark):
     sales = conform(dedupe.keep_latest(cleaning.clean_sales(spark.createDataFrame(ROWS, COLS))))
     whole = explore.page(sales, 0, 100).orderBy("row_number").collect()
@@ -47,3 +62,6 @@ def test_pages_cover_the_table_once(spark):
     assert [len(p) for p in parts] == [4, 4, 1, 0]
     got = sorted((r.row_number, r.address) for p in parts for r in p)
     assert got == sorted((r.row_number, r.address) for r in whole)
+    # The first page's months leave older sales out of the sort.
+    first = explore.page(sales, 0, 1)
+    assert [r.address for r in first.collect()] == [whole[0].address]

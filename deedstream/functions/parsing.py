@@ -22,15 +22,24 @@ DATE_PATTERN = (
     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 
+# Accepted only on request: MM/DD/YYYY, and numbers with a comma before every three digits.
+US_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+GROUPED_PATTERN = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+([.][0-9]+)?$"
+
+
 def strip_text(c: Column) -> Column:
     """Remove spaces at both ends of a text column."""
     return F.trim(c)
 
 
-def parse_numeric(c: Column) -> Column:
-    """Trimmed text that is a plain decimal number, as a double; otherwise null."""
+def parse_numeric(c: Column, grouped: bool = False) -> Column:
+    """Trimmed text that is a plain decimal number, as a double; otherwise null.
+
+    With ``grouped``, numbers with thousands separators such as 1,234,000.5 count too.
+    """
     t = strip_text(c)
-    return F.when(t.rlike(NUMERIC_PATTERN), t.try_cast("double"))
+    parsed = F.when(t.rlike(NUMERIC_PATTERN), t.try_cast("double"))
+    return parsed.when(t.rlike(GROUPED_PATTERN), F.replace(t, F.lit(","), F.lit("")).try_cast("double")) if grouped else parsed
 
 
 def is_numeric_text(c: Column) -> Column:
@@ -38,17 +47,19 @@ def is_numeric_text(c: Column) -> Column:
     return strip_text(c).rlike(NUMERIC_PATTERN)
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, us_dates: bool = False) -> Column:
     """Lenient ISO 8601 parse to a zone-less timestamp holding UTC.
 
     Only text of the ISO shape passes the guard; Spark's own timestamp cast then
     validates the calendar ('02-30' or hour 99 give null) and converts an offset to
     the instant, which is shown as UTC wall-clock time. Requires a UTC session time
     zone (see ``deedstream.session.configure``). Text in any other form, such as
-    MM/DD/YYYY, 'N/A' or empty text, gives null.
+    MM/DD/YYYY, 'N/A' or empty text, gives null; ``us_dates`` accepts MM/DD/YYYY too.
     """
     t = strip_text(c)
-    return F.when(t.rlike(DATE_PATTERN), t.try_cast("timestamp").cast("timestamp_ntz"))
+    parsed = F.when(t.rlike(DATE_PATTERN), t.try_cast("timestamp").cast("timestamp_ntz"))
+    us_date = F.regexp_replace(t, US_DATE_PATTERN, "$3-$1-$2").try_cast("date").cast("timestamp_ntz")
+    return parsed.when(t.rlike(US_DATE_PATTERN), us_date) if us_dates else parsed
 
 
 def has_utc_offset(c: Column) -> Column:

@@ -8,6 +8,8 @@ exports) write below a fresh folder in the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from deedstream.functions.parsing import month_start
 from deedstream.operators import analytics, audits, cleaning, dedupe, explore, metrics
 from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
+from deedstream.plans.lookback import refresh_with_lookback
 from deedstream.plans.materialize import materialize_metrics, refresh_metrics
 from deedstream.plans.store import SALES_COLUMNS, SalesStore, conform
 from deedstream.schema import ARRIVAL, SALE_KEY
 from deedstream.session import configure, new_folder
 from deedstream.sinks import files
 from deedstream.sources import pages as page_source
+from deedstream.sources.json_files import read_json_increments
 from deedstream.sources.tables import read_feed_pages, read_sale_feed, read_zip_views
 
 
@@ -124,6 +128,30 @@ def build_sales_table(spark, folder):
     return store.read()
 
 
+def sales_optional_formats(spark, folder):
+    """The sales table where dates as MM/DD/YYYY and numbers with separators count too."""
+    clean = cleaning.clean_sales(_raw(spark, folder), us_dates=True, grouped_numbers=True)
+    return metrics.with_ppsf(conform(dedupe.keep_latest(clean)), grouped_numbers=True)
+
+
+def sales_refresh_lookback(spark, folder, lookback_days: int = 90):
+    """The sales table as a cursor that looks back ``lookback_days`` keeps it."""
+    return refresh_with_lookback(spark, _raw(spark, folder), new_folder(spark, "lookback"), lookback_days)
+
+
+def load_json_increments(spark, path: str, root: str) -> DataFrame:
+    """Merge increment files into the sales table below ``root`` and return it.
+
+    Without files the table stays as it is, and a warning says so.
+    """
+    store, rows = SalesStore(spark, root), read_json_increments(spark, path)
+    if rows.isEmpty():
+        warnings.warn(f"no increments below {path}; the sales table is unchanged", stacklevel=2)
+    else:
+        store.merge(cleaning.clean_sales(rows), batches=[])
+    return store.read()
+
+
 def sales_table_readback(spark, folder):
     store = SalesStore(spark, new_folder(spark, "sales_store"))
     store.merge(clean_rows(spark, folder), batches=[])
@@ -211,6 +239,11 @@ def metrics_ppsf_neighborhood_monthly(spark, folder):
     return _group_table(spark, folder, PPSF, "neighborhood")
 
 
+def zip_month_sales_forecast_inputs(spark, folder):
+    """Rolling median price and sales count per ZIP and month, for seasonal models."""
+    return metrics.forecast_inputs(_zip_price(spark, folder))
+
+
 def metrics_zip_calendar_rolling(spark, folder):
     return metrics.calendar_rolling(_zip_price(spark, folder))
 

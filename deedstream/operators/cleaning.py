@@ -39,15 +39,15 @@ def _require(raw: DataFrame) -> None:
         raise ValueError(f"raw records lack required column(s): {', '.join(missing)}")
 
 
-def typed_projection(raw: DataFrame) -> DataFrame:
+def typed_projection(raw: DataFrame, us_dates: bool = False, grouped_numbers: bool = False) -> DataFrame:
     """The canonical projection with sale_date and sale_price parsed (rows not filtered)."""
     _require(raw)
     cols = [F.col(c) for c in ARRIVAL if c in raw.columns]
     for name, src in _present_canonical(raw):
         if name == "sale_date":
-            cols.append(parse_timestamp(F.col(src)).alias(name))
+            cols.append(parse_timestamp(F.col(src), us_dates).alias(name))
         elif name == "sale_price":
-            cols.append(parse_numeric(F.col(src)).alias(name))
+            cols.append(parse_numeric(F.col(src), grouped_numbers).alias(name))
         else:
             cols.append(F.col(src).alias(name))
     return raw.select(*cols)
@@ -58,9 +58,13 @@ def valid_sale(sale_date: Column, sale_price: Column) -> Column:
     return sale_date.isNotNull() & sale_price.isNotNull() & (sale_price > 0)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Typed, renamed and filtered sales rows, repeats kept, arrival columns first."""
-    typed = typed_projection(raw)
+def clean_sales(raw: DataFrame, us_dates: bool = False, grouped_numbers: bool = False) -> DataFrame:
+    """Typed, renamed and filtered sales rows, repeats kept, arrival columns first.
+
+    ``us_dates`` also accepts dates as MM/DD/YYYY, and ``grouped_numbers`` prices with
+    thousands separators; otherwise such rows are dropped.
+    """
+    typed = typed_projection(raw, us_dates, grouped_numbers)
     return typed.where(valid_sale(F.col("sale_date"), F.col("sale_price")))
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedstream.functions.parsing import month_start, parse_numeric, price_per_sqft
@@ -45,19 +45,21 @@ def with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn("month", month_start(F.col("sale_date")))
 
 
-def ppsf_rows(sales: DataFrame) -> DataFrame:
+def with_ppsf(sales: DataFrame, grouped_numbers: bool = False) -> DataFrame:
+    """Add the parsed gross ``area`` and the unrounded ``ppsf``, null without a positive area."""
+    area = parse_numeric(F.col("gross_sqft"), grouped_numbers)
+    ppsf = F.when(F.col("area") > 0, price_per_sqft(F.col("sale_price"), F.col("area")))
+    return sales.withColumn("area", area).withColumn("ppsf", ppsf)
+
+
+def ppsf_rows(sales: DataFrame, grouped_numbers: bool = False) -> DataFrame:
     """Sales with a positive parsed gross area, with ``area`` and unrounded ``ppsf``."""
-    area = parse_numeric(F.col("gross_sqft"))
-    return (
-        sales.withColumn("area", area)
-        .where(F.col("area") > 0)
-        .withColumn("ppsf", price_per_sqft(F.col("sale_price"), F.col("area")))
-    )
+    return with_ppsf(sales, grouped_numbers).where(F.col("area") > 0)
 
 
-def measure_rows(sales: DataFrame, measure: Measure) -> DataFrame:
+def measure_rows(sales: DataFrame, measure: Measure, grouped_numbers: bool = False) -> DataFrame:
     """The rows a measure aggregates, with ``month``."""
-    rows = ppsf_rows(sales) if measure is PPSF else sales
+    rows = ppsf_rows(sales, grouped_numbers) if measure is PPSF else sales
     return with_month(rows)
 
 
@@ -74,10 +76,13 @@ def add_rolling(monthly: DataFrame, measure: Measure, groups: list[str],
 
 
 def monthly_table(sales: DataFrame, measure: Measure = PRICE, groups=(),
-                  windows=ROLLING_WINDOWS) -> DataFrame:
-    """Exact monthly metric table of ``measure`` per ``groups`` (empty: overall)."""
+                  windows=ROLLING_WINDOWS, grouped_numbers: bool = False) -> DataFrame:
+    """Exact monthly metric table of ``measure`` per ``groups`` (empty: overall).
+
+    ``grouped_numbers`` accepts areas with thousands separators.
+    """
     groups = list(groups)
-    rows = measure_rows(sales, measure)
+    rows = measure_rows(sales, measure, grouped_numbers)
     for g in groups:
         rows = rows.where(F.col(g).isNotNull())
     monthly = grouped_median(
@@ -126,13 +131,19 @@ def metric_table(sales: DataFrame, name: str) -> DataFrame:
     return monthly_table(sales, measure, groups)
 
 
+def forecast_inputs(zip_monthly: DataFrame) -> DataFrame:
+    """Per ZIP and month, the 12-row rolling median price and the sales behind it: a
+    smooth series with its weight, for seasonal trend models."""
+    year = Window.partitionBy("zip_code").orderBy("month").rowsBetween(-11, Window.currentRow)
+    held = F.sum("sales_count").over(year).alias("sales_count_rolling_12m")
+    return zip_monthly.select("zip_code", "month", "sales_count", "median_price_rolling_12m", held)
+
+
 def calendar_rolling(zip_monthly: DataFrame, windows=ROLLING_WINDOWS) -> DataFrame:
     """Per-ZIP medians of monthly medians over the w calendar months ending at each
     row's month (months without sales contribute nothing)."""
     idx = (F.year("month") * 12 + F.month("month")).cast("long")
     base = zip_monthly.select("zip_code", "month", "sales_count", "median_price").withColumn("_m", idx)
-    from pyspark.sql import Window
-
     out = base
     for w in windows:
         frame = Window.partitionBy("zip_code").orderBy("_m").rangeBetween(1 - w, 0)

@@ -26,13 +26,13 @@ def read_zip_views(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "zip_views")
 
 
-def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """Read a table that earlier runs may have written; empty if its path doesn't exist.
 
     Every other error is raised: a table that can't be read isn't an empty one.
     """
     try:
-        return spark.read.schema(schema).format(fmt).load(path)
+        return spark.read.schema(schema).options(**options).format(fmt).load(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -7,9 +7,11 @@ import uuid
 
 import pytest
 
+from deedstream import jobs
 from deedstream.plans import ingest
 from deedstream.session import shared_root
 from deedstream.sources import pages as page_source
+from deedstream.sources.json_files import MalformedIncrement, read_json_increments
 from deedstream.sources.tables import read_feed_pages
 
 PAGE_COLS = ("page_id bigint, run_id bigint, page_offset bigint, page_limit int, "
@@ -114,15 +116,23 @@ def test_table_pages_decide_runs(spark, small_dir):
                         4500: "failed", 4600: "empty"}
 
 
-def test_json_array_increment_keeps_positions(spark, tmp_path):
-    from deedstream.sources.json_files import read_json_array
-
-    f = tmp_path / "increment.json"
-    f.write_text(_records("2025-01-01", "2025-02-01"), encoding="utf-8")
-    rows = read_json_array(spark, str(f), 7).orderBy("_row_pos").collect()
-    assert [(r._batch_id, r._row_pos, r.sale_date) for r in rows] == [(7, 0, "2025-01-01"), (7, 1, "2025-02-01")]
-    assert read_json_array(spark, str(tmp_path / "missing.json"), 8).count() == 0
-    bad = tmp_path / "cut.json"
-    bad.write_text('[{"sale_date": "2025-0', encoding="utf-8")
-    with pytest.raises(Exception):
-        read_json_array(spark, str(bad), 9).collect()
+def test_json_increments_build_the_table_once(spark, tmp_path):
+    # Made-up increments, the first with line breaks and an unquoted number.
+    def write(batch, text):
+        (tmp_path / f"_batch_id={batch}").mkdir()
+        (tmp_path / f"_batch_id={batch}" / "records.json").write_text(text)
+
+    store = f"{shared_root(spark)}/json-{uuid.uuid4().hex[:8]}"
+    write(7, '[{"block":"1","sale_date":"2025-01-02","sale_price":5},\n {"block":"2","address":null}]\n')
+    write(8, '[{"block":"1","sale_date":"2025-01-02","sale_price":"5","zip_code":"10027"}]')
+    rows = read_json_increments(spark, str(tmp_path)).orderBy("_batch_id", "_row_pos").collect()
+    assert [(r._batch_id, r._row_pos, r.block, r.sale_price, r.zip_code) for r in rows] == [
+        (7, 0, "1", "5", None), (7, 1, "2", None, None), (8, 0, "1", "5", "10027")]
+    for _ in range(2):
+        table = jobs.load_json_increments(spark, str(tmp_path), store).collect()
+        assert [(r._batch_id, r.block, r.zip_code) for r in table] == [(8, "1", "10027")]
+    write(9, '[{"block":"3","sale_date":"2025-01-02","sale_price":"5"}')
+    with pytest.raises(MalformedIncrement, match="9"):
+        jobs.load_json_increments(spark, str(tmp_path), store)
+    with pytest.warns(UserWarning, match="unchanged"):
+        assert jobs.load_json_increments(spark, str(tmp_path / "missing"), store).count() == 1

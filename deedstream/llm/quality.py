@@ -97,7 +97,7 @@ def fit_quality(rows: DataFrame, cost: float = 1.0, epochs: int = 10) -> tuple[n
         model = [pa.array(np.append(ratios, [0, 0])), pa.array(np.append(weights, curve))]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS + 2)), *model], ["bucket", "ratio", "weight"])
 
-    ordered = rows.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
     model = ordered.mapInArrow(fit, "bucket bigint, ratio double, weight double").toPandas().sort_values("bucket")
     if model.empty:  # a table without partitions has no task
         return np.zeros(BUCKETS + 2), np.zeros(BUCKETS + 2)

@@ -82,7 +82,7 @@ def fit_toxicity(rows: DataFrame, epochs: int = 4) -> tuple[np.ndarray, np.ndarr
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], ["bucket", "weight"])
 
-    ordered = rows.coalesce(1).sortWithinPartitions(F.xxhash64("text"), "label")
+    ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("text"), "label")
     model = ordered.mapInArrow(fit, "bucket bigint, weight double").toPandas()
     return model["bucket"].to_numpy(), model["weight"].to_numpy()
 

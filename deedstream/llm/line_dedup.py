@@ -2,7 +2,7 @@
 
 Lines are compared as sets of character shingles. Equal lines are counted together
 first; distinct ones get a MinHash signature whose bands find nearly all similar pairs
-(99.7 % at a similarity of 0.8). Candidates are confirmed on their real shingle sets,
+(99.8 % at a similarity of 0.8). Candidates are confirmed on their real shingle sets,
 union-find joins them to components, and one line of each component stays: its first
 occurrence by document id and place.
 """
@@ -20,7 +20,9 @@ from deedstream.llm.hashing import _powers, mix
 from deedstream.llm.linking import connect
 from deedstream.llm.storage import materialize
 
-SHINGLE, BANDS, BAND_ROWS = 12, 8, 3
+# One changed character changes as many shingles as a shingle has characters, so short
+# ones keep lines with a small edit similar.
+SHINGLE, BANDS, BAND_ROWS = 5, 12, 4
 _random = np.random.default_rng(13)
 _FLIP, _SPIN = _random.integers(1 << 32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
 _SPIN |= np.uint32(1)

@@ -7,7 +7,7 @@ from tests.llm.rows import documents, odd_rows, prose, union_find
 
 
 def shingles(line: str) -> frozenset:
-    return frozenset(line[i : i + 12] for i in range(max(len(line) - 11, 1)))
+    return frozenset(line[i : i + 5] for i in range(max(len(line) - 4, 1)))
 
 
 def expected(rows):
@@ -41,6 +41,13 @@ def test_equals_comparing_all_lines(spark):
     assert found[7]["text"] == "ok\nno"
 
 
+def test_one_edit_in_a_line_of_usual_length(spark):
+    lines = [prose(k, 40)[:size] for k, size in enumerate((60, 70, 80, 90, 100))]
+    edited = [line[:30] + "#" + line[31:] for line in lines]
+    found = dedup_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join([*edited, prose(50)]))])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: "\n".join(lines), 2: prose(50)}
+
+
 def test_odd_rows_all_stay(spark):
     rows = odd_rows()
     assert dedup_lines(documents(spark, rows)).count() == len(rows)

@@ -4,7 +4,8 @@ Lines are compared as sets of character shingles. Equal lines are counted togeth
 first; distinct ones get a MinHash signature whose bands find nearly all similar pairs
 (99.8 % at a similarity of 0.8). Candidates are confirmed on their real shingle sets,
 union-find joins them to components, and one line of each component stays: its first
-occurrence by document id and place.
+occurrence by document id and place. Documents are told apart by their id and a hash of
+their text, since ids can be null or shared.
 """
 
 from __future__ import annotations
@@ -60,17 +61,18 @@ def _line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def emit(rows: list[tuple], lines: list[str]) -> pa.RecordBatch:
         nodes, keys = _line_keys(lines)
-        ids, places = zip(*rows)
+        ids, texts, places = zip(*rows)
         bands = pa.ListArray.from_arrays(pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()))
-        columns = [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(nodes), bands]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "node", "keys"])
+        columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.int64()), pa.array(places, pa.int32()), pa.array(nodes), bands]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "place", "node", "keys"])
 
     rows, lines, held = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        ids = zip(batch.column("doc_id").to_pylist(), batch.column("text_id").to_pylist())
+        for (doc_id, text_id), text in zip(ids, batch.column("text")):
             for place, line in enumerate((text.as_py() or "").split("\n")):
                 if line := line.strip():
-                    rows.append((doc_id, place))
+                    rows.append((doc_id, text_id, place))
                     lines.append(line)
                     held += len(line)
                     if held > 500_000:
@@ -84,33 +86,32 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingle sets of the wanted lines of each document."""
     for batch in batches:
         for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
-            lines = (text.as_py() or "").split("\n")
-            # Rows that share an id have different lines in the same place.
-            found = [line for w in wanted if w["place"] < len(lines) and (line := lines[w["place"]].strip())]
-            if found:
-                nodes, shingles, first = _hash_lines(found)
-                sets = [np.unique(own).tobytes() for own in np.split(shingles, first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "hashes"])
+            lines = text.as_py().split("\n")
+            nodes, shingles, first = _hash_lines([lines[w["place"]].strip() for w in wanted])
+            sets = [np.unique(own).tobytes() for own in np.split(shingles, first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "hashes"])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``doc_id, places``: the lines, numbered from 0, that repeat an earlier one.
+    """``doc_id, text_id, places``: the lines, numbered from 0, that repeat an earlier one.
 
     Lines are compared without the white space around them; blank ones don't count. An
     earlier line is one in a document with a smaller id (null is smallest), or higher up
-    in the same document. Rows that share an id count as one document. Lines are similar
-    if the shingles they share are at least ``percent`` hundredths of those of both.
+    in the same document; texts that share an id follow each other by ``text_id``, their
+    hash. Rows equal in id and text count as one document. Lines are similar if the
+    shingles they share are at least ``percent`` hundredths of those of both.
     """
-    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"])
-    lines = materialize(texts.mapInArrow(_sketch, "doc_id bigint, place int, node bigint, keys array<int>"), "lines")
-    spot = F.struct("doc_id", "place")
+    texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.xxhash64(docs["text"]).alias("text_id"), docs["text"])
+    lines = materialize(texts.mapInArrow(_sketch, "doc_id bigint, text_id bigint, place int, node bigint, keys array<int>"), "lines")
+    spot = F.struct("doc_id", "text_id", "place")
     nodes = lines.groupBy("node").agg(F.min(spot).alias("spot"), F.count("*").alias("times"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "nodes")
 
     def read_sets(wanted: DataFrame) -> DataFrame:
-        wanted = wanted.join(nodes, "node").groupBy(F.col("spot.doc_id").alias("wanted_id"))
+        wanted = wanted.join(nodes, "node").groupBy(F.col("spot.doc_id").alias("wanted_id"), F.col("spot.text_id").alias("wanted_text"))
         wanted = wanted.agg(F.collect_list(F.struct("node", "spot.place")).alias("wanted"))
-        found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["wanted_id"])).select("text", "wanted")
+        same = texts["doc_id"].eqNullSafe(wanted["wanted_id"]) & (texts["text_id"] == wanted["wanted_text"])
+        found = texts.join(wanted, same).select("text", "wanted")
         return found.mapInArrow(_pick, "node bigint, hashes binary").dropDuplicates(["node"])
 
     found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_sets, percent)
@@ -119,7 +120,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     stays = grouped.groupBy("component").agg(F.min("spot").alias("stays"))
     stays = grouped.join(stays, "component").select("node", "stays")
     repeats = lines.join(stays, "node").where(~spot.eqNullSafe(F.col("stays")))
-    return repeats.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    return repeats.groupBy("doc_id", "text_id").agg(F.collect_set("place").alias("places"))
 
 
 def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -129,8 +130,9 @@ def dedup_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     ``removed_lines`` counts what went. Null texts stay null, and a document of nothing
     but repeats becomes an empty text.
     """
-    repeats = repeated_lines(docs, percent).select(F.col("doc_id").alias("repeats_id"), "places")
-    rows = docs.join(repeats, docs["doc_id"].cast("bigint").eqNullSafe(repeats["repeats_id"]), "left")
+    repeats = repeated_lines(docs, percent).select(F.col("doc_id").alias("repeats_id"), F.col("text_id").alias("repeats_text"), "places")
+    same = docs["doc_id"].cast("bigint").eqNullSafe(repeats["repeats_id"]) & (F.xxhash64(docs["text"]) == repeats["repeats_text"])
+    rows = docs.join(repeats, same, "left")
     old, places = docs["text"], repeats["places"]
 
     def without_repeats(lines: Column) -> Column:

@@ -48,6 +48,16 @@ def test_one_edit_in_a_line_of_usual_length(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: "\n".join(lines), 2: prose(50)}
 
 
+def test_unique_lines_of_null_and_shared_ids_stay(spark):
+    own = [prose(k, 12) for k in range(10, 16)]
+    rows = [(i, f"{own[k]}\n{own[k + 1]}") for i, k in ((None, 0), (7, 2), (7, 4))]
+    repeating = [(i, f"{prose(k, 12)}\n{own[0]}") for i, k in ((None, 20), (7, 21))]
+    found = [r["text"] for r in dedup_lines(documents(spark, rows + repeating)).collect()]
+    assert sum(text.split("\n").count(own[0]) for text in found) == 1
+    lines = {line for text in found for line in text.split("\n")}
+    assert lines == {*own, prose(20, 12), prose(21, 12)}
+
+
 def test_odd_rows_all_stay(spark):
     rows = odd_rows()
     assert dedup_lines(documents(spark, rows)).count() == len(rows)

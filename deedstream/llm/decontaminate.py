@@ -1,10 +1,12 @@
 """Benchmark passages in a corpus, also where their numbers and names were changed.
 
 Texts become templates: lower-case words in which numbers, units after numbers, and
-names (capitalised words inside a sentence) are typed placeholders. Hashes of template
-windows are joined with those of the benchmark. Where enough of an item's windows occur
-in a document, the values behind the placeholders are compared: a question with new
-values still puts one value for each old one, and one old value behind each new one.
+names (capitalised words inside a sentence) are typed placeholders. A word that is
+capitalised where a sentence begins may be a name or not, so it is tried as both. Hashes
+of template windows are joined with those of the benchmark. Where enough of an item's
+windows occur in a document, the values behind the placeholders are compared: a question
+with new values still puts one value for each old one, and one old value behind each new
+one.
 
 Everything is DataFrame expressions. Word windows are long columns, never texts, and
 only the few documents with hits are read a second time for their values.
@@ -22,31 +24,48 @@ UNITS = (
     "km|m|cm|mm|mi|miles?|feet|foot|ft|inch(?:es)?|yards?|kg|g|mg|lbs?|pounds?|ounces?|oz|tons?|l|ml|lit(?:er|re)s?|gallons?|"
     "s|sec(?:onds?)?|min(?:utes?)?|h|hours?|days?|weeks?|months?|years?|kmh|mph|dollars?|cents?|euros?|percent"
 )
-NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
+NUMBER, UNIT, NAME, START = "\u0001", "\u0002", "\u0003", "\u0004"
 SHORTEST = 5
 # A window hash table of up to so many rows (16 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
 def template_words(text: Column, names: bool = True) -> Column:
-    """The words of a text, in lower case; a slot's word has its type's mark before it."""
+    """The words of a text, in lower case; a slot's word has its type's mark before it.
+
+    ``START`` marks capitalised words that don't follow a word or comma: names or not.
+    """
     text = F.coalesce(text, F.lit(""))
     if names:
-        text = F.regexp_replace(text, r"(?<=[\p{Ll}\d,;] )(?=\p{Lu}\p{Ll})", NAME)
+        text = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<![\p{L}\p{M}\p{N}_])", START)
+        text = F.regexp_replace(text, rf"{START}(?<=[\p{{Ll}}\d,;] {START})", NAME)
     text = F.regexp_replace(text, rf"(?<=\d) ?(?=(?:{UNITS})\b)", f" {UNIT}")
     text = F.regexp_replace(text, r"(?<![\p{L}\d])(?=\d)", f" {NUMBER}")
     text = F.regexp_replace(text, r"(?<=\d)[.,:](?=\d)", "_")
-    words = F.split(F.lower(text), "[^\\p{L}\\p{M}\\p{N}_\u0001-\u0003]+")
+    words = F.split(F.lower(text), "[^\\p{L}\\p{M}\\p{N}_\u0001-\u0004]+")
     return F.filter(words, lambda w: w != "")
 
 
 def _is_slot(word: Column) -> Column:
-    return word < "\u0004"
+    return word < START
+
+
+def _starts_as(words: Column, mark: str) -> Column:
+    """The words with another mark, or none, in place of ``START``."""
+    return F.transform(words, lambda w: F.when(w.startswith(START), F.concat(F.lit(mark), F.substring(w, 2, 1 << 30))).otherwise(w))
+
+
+def _windows(words: Column, width: int, names_first: bool = False) -> Column:
+    """A hash for every run of ``width`` words, slots by their type alone.
+
+    Words marked with ``START`` count as names or, by default, as they are.
+    """
 
+    def kind(word: Column) -> Column:
+        first = F.lit(NAME) if names_first else F.substring(word, 2, 1 << 30)
+        return F.when(_is_slot(word), F.substring(word, 1, 1)).when(word.startswith(START), first).otherwise(word)
 
-def _windows(words: Column, width: int) -> Column:
-    """A hash for every run of ``width`` words, slots by their type alone."""
-    kinds = F.transform(words, lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w)))
+    kinds = F.transform(words, lambda w: F.xxhash64(kind(w)))
     starts = F.when(F.size(words) >= width, F.sequence(F.lit(0), F.size(words) - width)).otherwise(F.array().cast("array<int>"))
     # The outer transform, over one array, keeps the hashes from being made for every window.
     return F.transform(F.array(kinds), lambda k: F.transform(starts, lambda i: F.xxhash64(*[k[i + j] for j in range(width)])))[0]
@@ -61,10 +80,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     words are too short to tell and aren't searched. Null and empty texts match nothing.
     Rows that repeat a document's id count as one document.
     """
-    # An item's first word can be a name within a document, and a copy can be in one case.
+    # An item's first word can be a name within a document, as can the first of any sentence,
+    # and a copy can be in one case.
     texts = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").alias("item_text")).where("item_text is not null")
     forms = [template_words(F.col("item_text")), template_words(F.concat(F.lit("a "), "item_text")), template_words(F.lower("item_text"), names=False)]
     forms[1] = F.slice(forms[1], 2, 1 << 30)
+    forms = [*[_starts_as(words, "") for words in forms], _starts_as(forms[0], NAME)]
     items = texts.select("item_id", F.posexplode(F.array(*forms)).alias("form", "item_words")).where(F.size("item_words") >= SHORTEST)
     items = materialize(items, "items")
     widths = [r[0] for r in items.select(F.least(F.size("item_words"), F.lit(width))).distinct().collect()]  # SHORTEST to width
@@ -87,7 +108,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     rows = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), template_words(docs["text"]).alias("words"))
     hits = None
     for w in sorted(widths):
-        own = windows(rows, "words", ["doc_id"], w).withColumn("width", F.lit(w)).join(hashes, ["window", "width"], "left_semi")
+        # Windows with the first words of sentences as they are, then with names in their place.
+        both = F.concat(*[_windows(F.col("words"), w, names_first) for names_first in (False, True)])
+        own = rows.select("doc_id", (F.size("words") - w + 1).alias("n"), F.posexplode(both).alias("at", "window"))
+        own = own.withColumn("width", F.lit(w)).join(hashes, ["window", "width"], "left_semi")
+        own = own.select("window", "width", "doc_id", (F.col("at") % F.col("n")).alias("at")).distinct()
         hits = own if hits is None else hits.union(own)
     hits = materialize(hits, "hits").join(asked, ["window", "width"])
     hits = hits.select("doc_id", "item_id", "form", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "width")
@@ -103,13 +128,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     pairs = places.join(again.withColumnRenamed("doc_id", "hit_id"), F.col("doc_id").eqNullSafe(F.col("hit_id")))
     length = F.col("last") - F.col("first")
     ours, theirs = F.slice("item_words", F.col("first") + 1, length), F.slice("words", F.col("first") + F.col("shift") + 1, length)
-    slots = F.array_distinct(F.filter(F.arrays_zip(ours.alias("ours"), theirs.alias("theirs")), lambda p: _is_slot(p["ours"]) & _is_slot(p["theirs"])))
-    pairs = pairs.where(F.col("first") + F.col("shift") + length <= F.size("words")).withColumn("slots", slots)
+    theirs = F.when(F.col("form") == len(forms) - 1, _starts_as(theirs, NAME)).otherwise(_starts_as(theirs, ""))
+    slots = F.filter(F.arrays_zip(ours.alias("ours"), theirs.alias("theirs")), lambda p: _is_slot(p["ours"]) & _is_slot(p["theirs"]))
+    pairs = pairs.where(F.col("first") + F.col("shift") + length <= F.size("words")).withColumn("slots", F.array_distinct(slots))
     values = [F.size(F.array_distinct(F.col("slots")[side])) for side in ("ours", "theirs")]
     consistent = pairs.where((values[0] == F.size("slots")) & (values[1] == F.size("slots")))
     reworded = F.exists("slots", lambda p: p["ours"] != p["theirs"])
+    # The form that matches best tells whether values were changed.
+    best = F.min(F.struct((-F.col("matched_windows")).alias("order"), reworded.alias("reworded")))["reworded"]
     return consistent.groupBy("doc_id", "item_id").agg(
-        F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"), F.min(reworded).alias("reworded")
+        F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"), best.alias("reworded")
     )
 
 

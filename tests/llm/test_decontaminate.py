@@ -5,6 +5,8 @@ Questions and documents are made up for the test.
 
 from __future__ import annotations
 
+import re
+
 from deedstream.llm.decontaminate import drop_contaminated, find_contamination
 from tests.llm.rows import documents, odd_rows, prose
 
@@ -32,6 +34,17 @@ def test_finds_copies_and_changed_values(spark):
     assert found == {(1, 1): False, (2, 1): True, (3, 1): False, (4, 3): False, (6, 2): False, (6, 7): False}
 
 
+def test_finds_changed_names_that_begin_sentences(spark):
+    asked = "Anna has 12 apples. Anna buys 3 more apples. Anna gives 5 apples to Peter. How many apples does Anna have now?"
+    alone = "Anna has 12 apples. Peter has 3 more apples than that. How many apples do both of them have?"
+    items = spark.createDataFrame([(1, asked), (2, alone)], "item_id bigint, text string")
+    new = {"Anna": "Maria", "Peter": "Tomas", "12": "40", "3": "7", "5": "9"}
+    texts = [re.sub(r"\w+", lambda w: new.get(w[0], w[0]), text) for text in (asked, alone)]
+    rows = [(1, f"{prose(1)}. {texts[0]} {prose(2)}"), (2, texts[1]), (3, asked), (4, alone.replace(". How", ", how"))]
+    found = {(r["doc_id"], r["item_id"]): r["reworded"] for r in find_contamination(documents(spark, rows), items).collect()}
+    assert found == {(1, 1): True, (2, 2): True, (3, 1): False, (4, 2): False}
+
+
 def test_values_that_break_the_pattern_are_another_question(spark):
     # 12 stands twice in the question; here its places hold two values.
     twisted = ASKED.replace("of the 12 apples", "of the 31 apples")

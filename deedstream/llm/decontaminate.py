@@ -5,8 +5,8 @@ names (capitalised words inside a sentence) are typed placeholders. A word that
 capitalised where a sentence begins may be a name or not, so it is tried as both. Hashes
 of template windows are joined with those of the benchmark. Where enough of an item's
 windows occur in a document, the values behind the placeholders are compared: a question
-with new values still puts one value for each old one, and one old value behind each new
-one.
+with new values still puts one value for each old one. Different old values may become
+equal.
 
 Everything is DataFrame expressions. Word windows are long columns, never texts, and
 only the few documents with hits are read a second time for their values.
@@ -131,8 +131,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     theirs = F.when(F.col("form") == len(forms) - 1, _starts_as(theirs, NAME)).otherwise(_starts_as(theirs, ""))
     slots = F.filter(F.arrays_zip(ours.alias("ours"), theirs.alias("theirs")), lambda p: _is_slot(p["ours"]) & _is_slot(p["theirs"]))
     pairs = pairs.where(F.col("first") + F.col("shift") + length <= F.size("words")).withColumn("slots", F.array_distinct(slots))
-    values = [F.size(F.array_distinct(F.col("slots")[side])) for side in ("ours", "theirs")]
-    consistent = pairs.where((values[0] == F.size("slots")) & (values[1] == F.size("slots")))
+    consistent = pairs.where(F.size(F.array_distinct(F.col("slots")["ours"])) == F.size("slots"))
     reworded = F.exists("slots", lambda p: p["ours"] != p["theirs"])
     # The form that matches best tells whether values were changed.
     best = F.min(F.struct((-F.col("matched_windows")).alias("order"), reworded.alias("reworded")))["reworded"]

@@ -45,6 +45,12 @@ def test_finds_changed_names_that_begin_sentences(spark):
     assert found == {(1, 1): True, (2, 2): True, (3, 1): False, (4, 2): False}
 
 
+def test_different_values_can_become_equal(spark):
+    equal = changed({"12": "4", "3": "4", "5": "2"})
+    found = find_contamination(documents(spark, [(1, equal)]), benchmark(spark)).collect()
+    assert [(r["doc_id"], r["item_id"], r["reworded"]) for r in found] == [(1, 1, True)]
+
+
 def test_values_that_break_the_pattern_are_another_question(spark):
     # 12 stands twice in the question; here its places hold two values.
     twisted = ASKED.replace("of the 12 apples", "of the 31 apples")

@@ -48,19 +48,29 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
+def _choices(items: list[int], lengths: list[int]) -> list[tuple[int, list[int]]]:
+    """Each length that one or two of the items have together, and such items.
+
+    Items of equal length are alike. A bin holds few different lengths, since their sum is
+    bounded, so the pairs stay few however many items there are.
+    """
+    alike: dict[int, list[int]] = {}
+    for i in items:
+        alike.setdefault(lengths[i], []).append(i)
+    found = [(size, own[:1]) for size, own in alike.items()]
+    found += [(2 * size, own[:2]) for size, own in alike.items() if len(own) > 1]
+    sizes = list(alike)
+    return found + [(a + b, [alike[a][0], alike[b][0]]) for k, a in enumerate(sizes) for b in sizes[:k]]
+
+
 def _exchange(donor: list[int], taker: list[int], room: int, lengths: list[int]) -> tuple[list[int], list[int]] | None:
     """What to give and take back so that the taker gains most within its room.
 
     Tried are one document for none, one for one, two for one and one for two.
     """
-    gives = [([i], lengths[i]) for i in donor]
-    if len(donor) <= 40:
-        gives += [([i, j], lengths[i] + lengths[j]) for k, i in enumerate(donor) for j in donor[:k]]
-    backs = sorted([(lengths[i], [i]) for i in taker] + [(0, [])])
-    if len(taker) <= 40:
-        backs = sorted(backs + [(lengths[i] + lengths[j], [i, j]) for k, i in enumerate(taker) for j in taker[:k]])
+    gives, backs = _choices(donor, lengths), sorted([*_choices(taker, lengths), (0, [])])
     sizes, best, found = [size for size, _ in backs], 0, None
-    for give, size in gives:
+    for size, give in gives:
         k = bisect_left(sizes, size - room)  # the smallest return that makes it fit
         while k < len(backs) and len(give) == len(backs[k][1]) == 2:
             k += 1

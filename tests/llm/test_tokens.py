@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from deedstream.llm.encoding import tokenizer_file
-from deedstream.llm.packing import best_fit, improve, pack_documents
+from deedstream.llm.packing import _exchange, best_fit, improve, pack_documents
 from deedstream.llm.token_counts import count_tokens, longest_prefix, tokens_of_prefix
 from deedstream.llm.token_store import read_token_store, summarize_token_store, write_token_store
 from tests.llm.rows import documents, odd_rows
@@ -101,5 +101,12 @@ def test_swaps_empty_a_bin():
     assert sorted(i for b in best_fit(lengths, 10) for i in b) == list(range(5))
 
 
+def test_pairs_are_exchanged_between_bins_of_many_short_items():
+    # Only two items of 3 for one of 5 fill the second bin, which has room for 1.
+    lengths = [3] * 50 + [5] * 50
+    give, back = _exchange(list(range(50)), list(range(50, 100)), 1, lengths)
+    assert [lengths[i] for i in give] == [3, 3] and [lengths[i] for i in back] == [5]
+
+
 def test_vocabulary_folder_is_a_parameter():
     assert tokenizer_file("a.json", "/folder") == os.path.join("/folder", "a.json")

@@ -466,7 +466,8 @@ def paged_rest_scan(spark, folder):
         if run.outcome == "landed":
             df = (spark.read.format(rest.FORMAT_NAME).option("transport", "recorded")
                   .option("path", f"{folder.rstrip('/')}/feed_pages.parquet")
-                  .option("run_id", str(run.run_id)).option("page_size", "1000").load())
+                  .option("run_id", str(run.run_id)).option("records", str(run.records))
+                  .option("page_size", "1000").load())
             if cursor is not None:
                 df = df.where(F.col("sale_date") > F.lit(cursor))
             parts.append(df.select(F.lit(run.run_id).cast("bigint").alias("_batch_id"), "*"))

@@ -12,7 +12,8 @@ Transports:
 
 * ``http`` (default): HTTPS requests with an optional app token header;
 * ``recorded``: replays recorded responses from a Parquet table of pages
-  (``run_id``, ``page_offset``, ``http_status``, ``body``), for offline runs.
+  (``run_id``, ``page_offset``, ``http_status``, ``body``), for offline runs. With the
+  option ``records``, the run's record count, only executors read the bodies.
 """
 
 from __future__ import annotations
@@ -62,8 +63,8 @@ class HttpTransport:
 class RecordedTransport:
     """Replays one run's recorded page responses; failed responses raise."""
 
-    def __init__(self, path: str, run_id: int):
-        self.path, self.run_id = path, run_id
+    def __init__(self, path: str, run_id: int, records: int | None = None):
+        self.path, self.run_id, self.records = path, run_id, records
 
     def _pages(self, offset=None):
         import pyarrow.dataset as ds
@@ -76,6 +77,8 @@ class RecordedTransport:
         return sorted(zip(*[t.column(c).to_pylist() for c in ("page_offset", "http_status", "body")]))
 
     def count(self, where):
+        if self.records is not None:
+            return self.records
         total = 0
         for _, status, body in self._pages():
             if status != 200:
@@ -111,7 +114,7 @@ class PagedRestReader(DataSourceReader):
     def _transport(self):
         o = self.options
         if o.get("transport", "http") == "recorded":
-            return RecordedTransport(o["path"], int(o["run_id"]))
+            return RecordedTransport(o["path"], int(o["run_id"]), int(o["records"]) if "records" in o else None)
         return HttpTransport(o["url"], o.get("app_token"), float(o.get("timeout", DEFAULT_TIMEOUT)))
 
     def pushFilters(self, filters):

@@ -18,6 +18,12 @@ def test_cursor_filter_is_pushed_and_rechecked():
     assert reader.where == "sale_date > '2024-06-30T00:00:00.000'"
 
 
+def test_known_record_count_plans_pages_without_reading_them():
+    reader = rest.PagedRestReader(
+        {"transport": "recorded", "path": "/no/such/table", "run_id": "1", "page_size": "1000", "records": "2500"})
+    assert [p.offset for p in reader.partitions()] == [0, 1000, 2000]
+
+
 @pytest.mark.parametrize("cursor", [None, "2024-01-01T00:00:00.000"])
 def test_recorded_scan_equals_parsed_pages(spark, small_dir, cursor):
     rest.register(spark)

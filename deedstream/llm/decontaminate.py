@@ -124,8 +124,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     places = materialize(places.join(found, ["doc_id", "item_id", "form"]), "places").join(items, ["item_id", "form"])
 
     # The same stretch of the item and of the document, word by word.
-    again = rows.join(places.select(F.col("doc_id").alias("hit_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
-    pairs = places.join(again.withColumnRenamed("doc_id", "hit_id"), F.col("doc_id").eqNullSafe(F.col("hit_id")))
+    hit = places.select(F.col("doc_id").alias("hit_id")).distinct()
+    again = docs.join(hit, docs["doc_id"].cast("bigint").eqNullSafe(hit["hit_id"]), "left_semi")
+    again = again.select(docs["doc_id"].cast("bigint").alias("hit_id"), template_words(docs["text"]).alias("words"))
+    pairs = places.join(again, F.col("doc_id").eqNullSafe(F.col("hit_id")))
     length = F.col("last") - F.col("first")
     ours, theirs = F.slice("item_words", F.col("first") + 1, length), F.slice("words", F.col("first") + F.col("shift") + 1, length)
     theirs = F.when(F.col("form") == len(forms) - 1, _starts_as(theirs, NAME)).otherwise(_starts_as(theirs, ""))

@@ -9,7 +9,9 @@ exports) write below a fresh folder in the cluster's shared checkpoint folder
 from __future__ import annotations
 
 import warnings
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from deedstream.operators import analytics, audits, cleaning, dedupe, explore, m
 from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
 from deedstream.plans.lookback import refresh_with_lookback
-from deedstream.plans.materialize import materialize_metrics, refresh_metrics
+from deedstream.plans.incremental_metrics import MetricTables, incremental_refresh
+from deedstream.plans.materialize import materialize_metrics, read_metrics, refresh_metrics
 from deedstream.plans.store import SALES_COLUMNS, SalesStore, conform
 from deedstream.schema import ARRIVAL, SALE_KEY
 from deedstream.session import configure, new_folder
@@ -173,11 +176,42 @@ def upsert_sales_incremental(spark, folder, store_root: str | None = None):
     return store.read()
 
 
+def concurrent_refresh(spark, folder):
+    """Two writers merge the landed batches, dealt in turn, into one store at the same time.
+
+    Each commits batch by batch without waiting for the other; the metric tables follow.
+    """
+    root, raw = new_folder(spark, "concurrent"), _raw(spark, folder)
+    clean, batches = cleaning.clean_sales(raw), sorted(_batch_ids(raw.select("_batch_id")))
+
+    def write(own):
+        SalesStore(spark, f"{root}/store").merge_batches(clean, own)
+
+    with ThreadPoolExecutor(2) as writers:
+        for done in [writers.submit(inheritable_thread_target(spark)(write), batches[n::2]) for n in (0, 1)]:
+            done.result()
+    store = SalesStore(spark, f"{root}/store")
+    MetricTables(spark, f"{root}/metrics").refresh(store)
+    return store.read()
+
+
+def withdraw_batch(spark, folder, batches=(2000,)):
+    """Take landed batches back out of the stored sales table and correct its metrics."""
+    root, raw = new_folder(spark, "withdrawal"), _raw(spark, folder)
+    clean, store = cleaning.clean_sales(raw), SalesStore(spark, f"{root}/store")
+    tables = MetricTables(spark, f"{root}/metrics")
+    store.merge(clean, _batch_ids(raw.select("_batch_id")))
+    tables.refresh(store)
+    store.withdraw(clean, batches)
+    tables.refresh(store)
+    return store.read()
+
+
 def sales_change_feed(spark, folder, store_root: str | None = None):
     """Per batch, the sales the merge inserts or updates (written with each commit)."""
     store = SalesStore(spark, store_root or new_folder(spark, "sales_store"))
     raw = _raw(spark, folder)
-    store.merge_batches(cleaning.clean_sales(raw), _batch_ids(raw.select("_batch_id")), with_changes=True)
+    store.merge_batches(cleaning.clean_sales(raw), _batch_ids(raw.select("_batch_id")))
     return store.read_changes()
 
 
@@ -274,14 +308,12 @@ def sale_ppsf(spark, folder):
 
 def metrics_incremental_refresh(spark, folder):
     """Merge batch by batch and update only the metric rows each batch can change."""
-    from deedstream.plans import incremental_metrics
-
     raw = _raw(spark, folder)
-    path = incremental_metrics.incremental_refresh(
+    tables = incremental_refresh(
         spark, cleaning.clean_sales(raw), _batch_ids(raw.select("_batch_id")),
         new_folder(spark, "incremental_metrics"),
     )
-    return incremental_metrics.read_metric_table(spark, path, "metrics_zip_monthly")
+    return tables.read("metrics_zip_monthly")
 
 
 def metrics_materialize(spark, folder):
@@ -514,15 +546,19 @@ def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """Land pending runs, merge all batches not yet merged, rewrite the metric tables.
 
     Batches already committed to the store are skipped, so a rerun without new runs
-    leaves every table as it was. Returns (table_name, row_count) of written tables.
+    leaves every table as it was. A run that was landed anew since replaces its first landing. Returns (table_name, row_count) of written tables.
     """
-    landing, _ = _land(spark, folder, f"{root}/landing")
+    landing, cursor = _land(spark, folder, f"{root}/landing")
     store = SalesStore(spark, f"{root}/store")
     union = _with_landed(spark, folder, landing)
     clean = cleaning.clean_sales(union)
-    pending = sorted(set(_batch_ids(union.select("_batch_id"))) - store.committed_batches())
-    if pending:
-        store.merge(clean.where(F.col("_batch_id").isin(pending)), batches=pending)
+    committed = store.committed_batches()
+    landed = {r._batch_id: str(r.last_refresh_utc) for r in ingest_plan.read_cursor(spark, cursor).collect()}
+    if pending := sorted(set(_batch_ids(union.select("_batch_id"))) - committed):
+        first = {b: at for b, at in landed.items() if b in pending}
+        store.merge(clean.where(F.col("_batch_id").isin(pending)), batches=pending, landings=first)
+    merged = {b: at for c in store.history() for b, at in c.landings.items()}
+    store.replace(clean, {b: at for b, at in landed.items() if b in committed - store.withdrawn_batches() and merged.get(b) != at})
     written = [("sales", store.read().count())] + refresh_metrics(spark, store, f"{root}/metrics")
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
@@ -535,7 +571,7 @@ def metrics_change_after_refresh(spark, folder):
     root = new_folder(spark, "refresh")
     refresh(spark, folder, root)
     before = _zip_price(spark, folder)
-    after = spark.read.parquet(f"{root}/metrics/metrics_zip_monthly")
+    after = read_metrics(spark, f"{root}/metrics", "metrics_zip_monthly")
     return metrics_diff(before, after)
 
 

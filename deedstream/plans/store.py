@@ -3,15 +3,24 @@
 Layout under a root folder (on the cluster's shared storage):
 
 * ``sales/version=<name>/sale_month=YYYY-MM-DD/``  the months that one commit merged;
-* ``changes/version=<name>/``                      the change rows of that commit;
-* ``_commits/``                                    one row per commit.
+* ``_commits/``                                    a log with one small entry per commit.
 
 A commit merges new clean rows into only the months they touch and writes those months
-once, into a version folder of its own. One row in the control table then makes the
-version current, all months at once: readers take each month from the latest commit
-that holds it. A job stopped before that row leaves the previous commit as it was, and a
-restart merges the batch again into a new version. The sale key includes sale_date, so
-copies of one sale always share a month and merging month by month is exact.
+once, into a version folder of its own. One entry in the log then makes the version
+current, all months at once: readers take each month from the latest commit that holds
+it. A job stopped before that entry leaves the previous commit as it was, and a restart
+merges the batch again into a new version. The sale key includes sale_date, so copies of
+one sale always share a month and merging month by month is exact.
+
+Several writers may merge at the same time. Each prepares its months without waiting, and
+only one of them can append the next entry. The others then merge those months again that
+the winner's commit holds, too. Since the latest arrival wins whatever the order of the
+commits, the table always equals one merge of all batches committed so far.
+
+A stored row says what its commit did to the sale (``_change``) and which copy stood there
+before (``_old``), so change feeds and metrics read the changed rows instead of comparing
+two versions of a month. Rows are ordered by ZIP within a month and carry Bloom filters on
+it: a lookup of a few ZIPs skips files and row groups without them.
 
 Writes use Spark's ``rebalance`` hint on the partition column: adaptive execution
 sizes the write tasks and splits a month that is much larger than the others, so a
@@ -21,15 +30,17 @@ hot month is written by many tasks instead of one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deedstream.functions.parsing import month_start
-from deedstream.operators.dedupe import keep_latest
+from deedstream.plans.commit_log import CommitLog
 from deedstream.schema import ARRIVAL, CANONICAL_COLUMNS, SALE_KEY
-from deedstream.sources.tables import read_if_written
 
 SALES_SCHEMA = T.StructType(
     [
@@ -40,19 +51,41 @@ SALES_SCHEMA = T.StructType(
     + [T.StructField("_batch_id", T.LongType()), T.StructField("_row_pos", T.LongType())]
 )
 SALES_COLUMNS = SALES_SCHEMA.fieldNames()
-STORED_SCHEMA = T.StructType(SALES_SCHEMA.fields + [T.StructField("sale_month", T.DateType())])
-
-CHANGE_SCHEMA = T.StructType(
-    [T.StructField("_batch_id", T.LongType())]
-    + [SALES_SCHEMA[k] for k in ("block", "lot", "sale_date", "sale_price")]
-    + [
-        T.StructField("change", T.StringType()),
-        T.StructField("new_row_pos", T.LongType()),
-        T.StructField("old_batch_id", T.LongType()),
-        T.StructField("old_row_pos", T.LongType()),
+STORED_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField("sale_month", T.DateType())])
+# What a sale's replaced copy still has to say: its arrival, and the values that metrics count.
+OLD_COLUMNS = [*ARRIVAL, "zip_code", "gross_sqft"]
+VERSION_SCHEMA = T.StructType(
+    [
+        *SALES_SCHEMA.fields,
+        T.StructField("_change", T.StringType()),
+        T.StructField("_old", T.StructType([SALES_SCHEMA[c] for c in OLD_COLUMNS])),
+        T.StructField("version", T.StringType()),
+        T.StructField("sale_month", T.DateType()),
     ]
 )
-COMMITS_SCHEMA = "commit bigint, batches array<bigint>, months array<date>, version string, at timestamp"
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One entry of the log.
+
+    ``months`` names the version that holds each month the commit merged. ``withdrawn``
+    lists batches that it took out of the table, ``landings`` when its batches were landed,
+    where that is known.
+    """
+
+    commit: int
+    batches: list[int]
+    months: dict[date, str]
+    withdrawn: list[int] = field(default_factory=list)
+    landings: dict[int, str] = field(default_factory=dict)
+    at: str = ""
+
+
+def _commit(number: int, entry: dict) -> Commit:
+    months = {date.fromisoformat(m): v for m, v in entry["months"].items()}
+    landings = {int(b): at for b, at in entry["landings"].items()}
+    return Commit(number, entry["batches"], months, entry["withdrawn"], landings, entry["at"])
 
 
 def conform(clean: DataFrame) -> DataFrame:
@@ -67,6 +100,31 @@ def _month_of(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_month", month_start(F.col("sale_date")).cast("date"))
 
 
+def _distinct_months(df: DataFrame) -> set[date]:
+    # Bounded by the calendar, whatever the number of sales.
+    return {r.sale_month for r in df.select("sale_month").distinct().collect()}
+
+
+def merge_copies(stored: DataFrame, new: DataFrame, without: Iterable[int] = ()) -> DataFrame:
+    """One row per sale of both inputs: its latest copy, with ``_change`` and ``_old``.
+
+    Stored copies that came from the batches in ``without`` don't count. A sale without any
+    other copy stays as a row whose ``_change`` is 'delete'. Every map task keeps at most
+    two copies of a sale before the shuffle.
+    """
+    payload = [c for c in SALES_COLUMNS if c not in SALE_KEY and c not in ARRIVAL]
+    copy = F.struct(*ARRIVAL, *payload)
+    counts = ~F.col("_stored") | ~F.col("_batch_id").isin(*without) if without else F.lit(True)
+    both = stored.select(*SALES_COLUMNS, F.lit(True).alias("_stored")).unionByName(new.select(*SALES_COLUMNS, F.lit(False).alias("_stored")))
+    merged = both.groupBy(*SALE_KEY).agg(F.max(F.when(counts, copy)).alias("latest"), F.max(F.when(F.col("_stored"), copy)).alias("old"))
+    change = F.when(F.col("latest").isNull(), "delete").when(F.col("old").isNull(), "insert").when(F.col("latest") != F.col("old"), "update")
+    # Two structs that hold nulls in the same fields are equal, unlike two null columns.
+    shown = F.coalesce("latest", "old")
+    columns = [F.col(c) if c in SALE_KEY else shown[c].alias(c) for c in SALES_COLUMNS]
+    old = F.when(change.isNotNull() & F.col("old").isNotNull(), F.struct(*[F.col("old")[c].alias(c) for c in OLD_COLUMNS]))
+    return merged.select(*columns, change.alias("_change"), old.alias("_old"))
+
+
 class SalesStore:
     """A month-partitioned, keep-latest sales table with atomic, idempotent commits."""
 
@@ -74,141 +132,194 @@ class SalesStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.table_path = f"{self.root}/sales"
-        self.changes_path = f"{self.root}/changes"
-        self.commits_path = f"{self.root}/_commits"
+        self._log = CommitLog(spark, f"{self.root}/_commits")
 
     # ---- reading -------------------------------------------------------------
-    def commits(self) -> DataFrame:
-        return read_if_written(self.spark, self.commits_path, COMMITS_SCHEMA)
+    def history(self) -> list[Commit]:
+        """All commits in order; one small entry each, never the sales themselves."""
+        return [_commit(n, e) for n, e in enumerate(self._log.entries(), start=1)]
 
-    def history(self) -> list:
-        """All commits in order; one small row each, never the sales themselves."""
-        return sorted(self.commits().collect(), key=lambda c: c.commit)
+    def _read_months(self, months: Iterable[tuple[date, str]]) -> DataFrame:
+        """Rows of months in given versions, removed sales included."""
+        paths = [f"{self.table_path}/version={v}/sale_month={m}" for m, v in sorted(months)]
+        if not paths:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        return self.spark.read.schema(VERSION_SCHEMA).option("basePath", self.table_path).parquet(*paths)
 
-    def _read_versions(self, months: dict) -> DataFrame:
-        schema = T.StructType([*STORED_SCHEMA.fields, T.StructField("version", T.StringType())])
-        if not months:
-            return self.spark.createDataFrame([], schema).drop("version")
-        paths = [f"{self.table_path}/version={v}/sale_month={m}" for m, v in sorted(months.items())]
-        return self.spark.read.schema(schema).option("basePath", self.table_path).parquet(*paths).drop("version")
+    def _read_current(self, history: list[Commit], only: set[date] | None = None) -> DataFrame:
+        current = {m: v for c in history for m, v in c.months.items() if only is None or m in only}
+        return self._read_months(current.items()).where("_change is null or _change != 'delete'").select(*STORED_SCHEMA.fieldNames())
 
-    def read_stored(self) -> DataFrame:
-        """Stored rows with the partition column ``sale_month`` (a date)."""
-        return self._read_versions(_current_months(self.history()))
+    def read_stored(self, as_of: int | None = None) -> DataFrame:
+        """Stored rows with the partition column ``sale_month`` (a date).
+
+        ``as_of`` reads the table as the commit of that number left it.
+        """
+        return self._read_current(self.history()[:as_of])
 
-    def read(self) -> DataFrame:
+    def read(self, as_of: int | None = None) -> DataFrame:
         """The sales table, read from storage, in the sales column order."""
-        return self.read_stored().select(*SALES_COLUMNS)
+        return self.read_stored(as_of).select(*SALES_COLUMNS)
+
+    def changed_rows(self, commits: list[Commit]) -> DataFrame:
+        """Rows that these commits inserted, updated or deleted, with ``_change`` and ``_old``."""
+        return self._read_months(mv for c in commits for mv in c.months.items()).where("_change is not null")
 
     def read_changes(self) -> DataFrame:
-        """The change rows of all commits."""
-        versions = [c.version for c in self.history()]
-        schema = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("version", T.StringType())])
-        changes = read_if_written(self.spark, self.changes_path, schema)
-        return changes.where(F.col("version").isin(versions)).select(*CHANGE_SCHEMA.fieldNames())
+        """Per commit, the sales it inserted, updated or deleted, and the copies that stood there."""
+        there = F.col("_change") != "delete"
+        return self.changed_rows(self.history()).select(
+            F.when(there, F.col("_batch_id")).alias("_batch_id"), "block", "lot", "sale_date", "sale_price",
+            F.col("_change").alias("change"), F.when(there, F.col("_row_pos")).alias("new_row_pos"),
+            F.col("_old._batch_id").alias("old_batch_id"), F.col("_old._row_pos").alias("old_row_pos"),
+        )
 
     def committed_batches(self) -> set[int]:
+        """Batches ever merged, those withdrawn since included."""
         return {b for c in self.history() for b in c.batches}
 
+    def withdrawn_batches(self) -> set[int]:
+        return _withdrawn(self.history())
+
     # ---- writing -------------------------------------------------------------
-    def write_version(self, clean: DataFrame, history: list, with_changes: bool = False, months=None) -> tuple[str, list]:
+    def write_version(self, new: DataFrame, history: list[Commit], months=None, without=()) -> dict[date, str]:
         """Write the months that clean rows touch, merged with the stored ones.
 
-        Returns the version's name and months; it isn't current before ``commit``.
-        ``months`` is found when not given; it is a list bounded by the calendar.
+        Returns the version that holds each month; it isn't current before a commit names
+        it. ``months`` are found when not given.
         """
-        new, current = _month_of(conform(clean)), _current_months(history)
-        if months is None and current:
-            months = [r.sale_month for r in new.select("sale_month").distinct().collect()]
-        old = self._read_versions({m: v for m, v in current.items() if m in set(months or [])}).select(*SALES_COLUMNS)
-        new = new.select(*SALES_COLUMNS)
-        version = uuid.uuid4().hex
-        merged = _month_of(keep_latest(old.unionByName(new) if current else new, SALE_KEY))
+        new, version = _month_of(conform(new)), uuid.uuid4().hex
         folder = f"{self.table_path}/version={version}"
-        merged.hint("rebalance", "sale_month").write.partitionBy("sale_month").parquet(folder)
-        if with_changes:
-            change_rows(old, new).write.parquet(f"{self.changes_path}/version={version}")
+        if months is None and any(c.months for c in history):
+            months = _distinct_months(new)
+        stored = self._read_current(history, set(months or ()))
+        merged = _month_of(merge_copies(stored, new, without)).hint("rebalance", "sale_month")
+        writer = merged.sortWithinPartitions("sale_month", "zip_code").write.partitionBy("sale_month")
+        writer.option("parquet.bloom.filter.enabled#zip_code", "true").parquet(folder)
         if months is None:
-            written = self.spark.read.schema(STORED_SCHEMA).parquet(folder)
-            months = [r.sale_month for r in written.select("sale_month").distinct().collect()]
-        return version, months
-
-    def commit(self, history: list, batches: list[int], version: str, months: list) -> None:
-        """Make a written version current; ``history`` gets the new commit."""
-        number = history[-1].commit + 1 if history else 1
-        row = self.spark.createDataFrame([(number, batches, months, version, None)], COMMITS_SCHEMA)
-        row = row.withColumn("at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(self.commits_path)
-        history.append(Row(commit=number, batches=batches, months=months, version=version))
-
-    def merge(self, clean: DataFrame, batches: list[int], with_changes: bool = False) -> None:
-        """Merge clean rows (of one batch, or many) as one commit."""
+            months = _distinct_months(self.spark.read.schema(VERSION_SCHEMA).parquet(folder))
+        return {m: version for m in months}
+
+    def _publish(self, prepare: Callable, batches=(), withdrawn=(), landings=None, again: bool = False) -> bool:
+        """Prepare months and commit them, as often as other writers' commits get in between.
+
+        ``prepare(history, months)`` writes the given months, or all it needs, and returns
+        their versions. Batches that another writer committed meanwhile are left to its
+        commit, unless they are merged ``again`` on purpose. Returns False when none is left.
+        """
         history = self.history()
-        self.commit(history, batches, *self.write_version(clean, history, with_changes))
+        months = prepare(history, None)
+        while True:
+            left = [b for b in batches if again or b not in _committed(history)]
+            if batches and not left:
+                return False
+            entry = {"batches": left, "withdrawn": sorted(withdrawn), "months": {str(m): v for m, v in months.items()},
+                     "landings": landings or {}, "at": datetime.now(timezone.utc).isoformat()}
+            if self._log.append(len(history) + 1, entry):
+                return True
+            newer = self.history()
+            others = newer[len(history):]
+            if withdrawn or again or _withdrawn(newer) != _withdrawn(history):
+                months = prepare(newer, None)
+            elif met := {m for c in others for m in c.months} & months.keys():
+                months = months | prepare(newer, met)
+            history = newer
+
+    def merge(self, clean: DataFrame, batches: list[int], months=None, landings=None) -> bool:
+        """Merge clean rows (of one batch, or many) as one commit.
+
+        Rows of withdrawn batches stay out. False when all ``batches`` are committed already.
+        """
+        def prepare(history, only):
+            out = _withdrawn(history)
+            new = clean.where(~F.col("_batch_id").isin(*out)) if out else clean
+            if only is None:
+                return self.write_version(new, history, months)
+            return self.write_version(_month_of(new).where(F.col("sale_month").isin(*only)), history, only)
 
-    def merge_batch(self, clean: DataFrame, batch_id: int, with_changes: bool = False) -> bool:
+        return self._publish(prepare, batches, landings=landings)
+
+    def merge_batch(self, clean: DataFrame, batch_id: int) -> bool:
         """Merge one batch's clean rows as its own commit; False when already committed."""
-        if batch_id in self.committed_batches():
-            return False
-        self.merge(clean, [batch_id], with_changes)
-        return True
+        return batch_id not in self.committed_batches() and self.merge(clean, [batch_id])
 
-    def merge_batches(self, clean: DataFrame, batch_ids, with_changes: bool = False, after_commit=None) -> list[int]:
+    def merge_batches(self, clean: DataFrame, batch_ids, after_commit=None) -> list[int]:
         """Merge the given batches of ``clean`` one at a time in ascending order.
 
         Batches already committed are skipped (a replay changes nothing). The pending
         batches' clean rows are first written once, partitioned by batch, so each commit
-        reads only its own batch folder. ``after_commit()`` runs after each commit.
-        Returns the batch ids merged.
+        reads only its own batch folder; that copy is removed when all are merged.
+        ``after_commit()`` runs after each commit. Returns the batch ids merged.
         """
-        history = self.history()
-        committed = {b for c in history for b in c.batches}
-        pending = [b for b in sorted(batch_ids) if b not in committed]
+        pending = sorted(set(batch_ids) - self.committed_batches())
         if not pending:
             return []
-        incoming_path = f"{self.root}/_incoming/{uuid.uuid4().hex}"
+        incoming, merged = f"{self.root}/_incoming/{uuid.uuid4().hex}", []
         todo = _month_of(conform(clean).where(F.col("_batch_id").isin(pending)))
-        todo.hint("rebalance", "_batch_id").write.partitionBy("_batch_id").parquet(incoming_path)
+        todo.hint("rebalance", "_batch_id").write.partitionBy("_batch_id").parquet(incoming)
+        reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", incoming)
         # (batch, month) pairs: bounded by batches x calendar months.
         touched: dict[int, list] = {}
-        for r in self.spark.read.schema(STORED_SCHEMA).parquet(incoming_path).select("_batch_id", "sale_month").distinct().collect():
+        for r in reader.parquet(incoming).select("_batch_id", "sale_month").distinct().collect():
             touched.setdefault(r._batch_id, []).append(r.sale_month)
         for b in pending:
             if b in touched:
-                reader = self.spark.read.schema(STORED_SCHEMA).option("basePath", incoming_path)
-                rows = reader.parquet(f"{incoming_path}/_batch_id={b}")
-                version = self.write_version(rows, history, with_changes, months=touched[b])
+                done = self.merge(reader.parquet(f"{incoming}/_batch_id={b}"), [b], touched[b])
             else:  # no clean row
-                version = ("", [])
-            self.commit(history, [b], *version)
-            if after_commit is not None:
-                after_commit()
-        return pending
-
-
-def _current_months(history: list) -> dict:
-    """The version that holds each month: that of the latest commit with the month."""
-    return {m: c.version for c in history for m in c.months}
-
-
-def change_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per sale key of ``new``: 'insert' when no stored row has the key, else 'update'
-    when the new batch's latest copy replaces the stored row.
-
-    ``old`` is the stored rows of the touched months; ``new`` one batch's clean rows.
-    """
-    latest_new = keep_latest(new, SALE_KEY)
-    o = old.select(*SALE_KEY, F.col("_batch_id").alias("old_batch_id"), F.col("_row_pos").alias("old_row_pos"))
-    n = latest_new.select(*SALE_KEY, "_batch_id", F.col("_row_pos").alias("new_row_pos"))
-    j = n.alias("n").join(
-        o.alias("o"), on=[F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in SALE_KEY], how="left"
-    )
-    newer = F.struct(F.col("n._batch_id"), F.col("new_row_pos")) > F.struct(
-        F.col("old_batch_id"), F.col("old_row_pos")
-    )
-    return j.where(F.col("old_batch_id").isNull() | newer).select(
-        F.col("n._batch_id").alias("_batch_id"),
-        *[F.col(f"n.{k}").alias(k) for k in ("block", "lot", "sale_date", "sale_price")],
-        F.when(F.col("old_batch_id").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
-        "new_row_pos", "old_batch_id", "old_row_pos",
-    )
+                done = self._publish(lambda history, only: {}, [b])
+            if done:
+                merged.append(b)
+                if after_commit is not None:
+                    after_commit()
+        self._log.files.remove(incoming)
+        return merged
+
+    def withdraw(self, clean: DataFrame, batches: Iterable[int]) -> bool:
+        """Take committed batches out of the table; their sales go back to earlier copies.
+
+        ``clean`` has the clean rows of all landed batches, these included or not. Only the
+        months that hold rows of the withdrawn batches are written again, and only sales
+        that lost their row look for another copy. Later merges leave the batches out until
+        they are readmitted. False when there is nothing to withdraw.
+        """
+        gone = (set(batches) & self.committed_batches()) - self.withdrawn_batches()
+        return bool(gone) and self._publish(self._replacing(clean, gone, ()), withdrawn=gone)
+
+    def readmit(self, clean: DataFrame, batches: Iterable[int]) -> bool:
+        """Merge withdrawn batches again; ``clean`` has their clean rows."""
+        back = sorted(set(batches) & self.withdrawn_batches())
+        rows = clean.where(F.col("_batch_id").isin(back))
+        return bool(back) and self._publish(lambda history, only: self.write_version(rows, history), back, again=True)
+
+    def replace(self, clean: DataFrame, landings: dict[int, str]) -> bool:
+        """Put batches that were landed anew in the place of their earlier landings."""
+        again = sorted(landings)
+        return bool(again) and self._publish(self._replacing(clean, set(again), again), again, landings=landings, again=True)
+
+    def _replacing(self, clean: DataFrame, gone: set[int], anew: Iterable[int]) -> Callable:
+        """Prepare months without the rows stored from ``gone``, with new rows of ``anew``."""
+        def prepare(history, only):
+            live = _committed(history) - _withdrawn(history) - gone
+            lost = self._read_current(history).where(F.col("_batch_id").isin(*gone)).select(*SALE_KEY, "sale_month")
+            months = _distinct_months(lost)
+            new = conform(clean)
+            same = [F.col(f"c.{k}").eqNullSafe(F.col(f"l.{k}")) for k in SALE_KEY]
+            copies = new.where(F.col("_batch_id").isin(*live)).alias("c").join(lost.alias("l"), same, "left_semi")
+            if anew:
+                rows = new.where(F.col("_batch_id").isin(*anew))
+                months, copies = months | _distinct_months(_month_of(rows)), copies.unionByName(rows)
+            return self.write_version(copies, history, months, gone) if months else {}
+
+        return prepare
+
+
+def _committed(history: list[Commit]) -> set[int]:
+    return {b for c in history for b in c.batches}
+
+
+def _withdrawn(history: list[Commit]) -> set[int]:
+    """Batches whose last mention in the log is a withdrawal."""
+    out: set[int] = set()
+    for c in history:
+        out = (out - set(c.batches)) | set(c.withdrawn)
+    return out

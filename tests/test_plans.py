@@ -41,6 +41,6 @@ def test_zip_and_month_filters_reach_the_stored_table_scan(spark):
         (F.col("zip_code") == "10027") & (F.col("sale_month") == F.lit("2025-05-01").cast("date"))
     )
     text = _plan(q)
-    assert "PushedFilters: [IsNotNull(zip_code), EqualTo(zip_code,10027)]" in text
+    assert "EqualTo(zip_code,10027)" in text.split("PushedFilters")[1]
     assert "PartitionFilters: [isnotnull(sale_month" in text
     assert sorted(r.address for r in q.collect()) == ["D", "M"]

@@ -13,7 +13,7 @@ REFERENCE = reference_sql()
 
 # Queries that commit the landed batches one at a time take minutes even on small
 # tables; they are compared on the small tables only.
-BATCH_AT_A_TIME = {"upsert_sales_incremental", "sales_change_feed", "metrics_incremental_refresh"}
+BATCH_AT_A_TIME = {"upsert_sales_incremental", "sales_change_feed", "metrics_incremental_refresh", "concurrent_refresh"}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))

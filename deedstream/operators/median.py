@@ -57,16 +57,6 @@ def grouped_median(df: DataFrame, keys: list[str], value: str,
         .withColumn("_b", value_bucket(F.col("_v")))
     )
     per_bucket = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
-    return median_of_counts(counted, per_bucket, keys, count_name, median_name)
-
-
-def median_of_counts(counted: DataFrame, per_bucket: DataFrame, keys: list[str],
-                     count_name: str = "n", median_name: str = "median") -> DataFrame:
-    """Per group: its size and exact median, from value counts ``keys, _b, _v, _c`` and
-    bucket counts ``keys, _b, _bc`` (``_b`` is the ``value_bucket`` of ``_v``).
-
-    Only the values of the buckets that hold a middle rank are ranked.
-    """
     group_w = Window.partitionBy(*keys)
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

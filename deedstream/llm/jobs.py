@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from deedstream.llm.decontaminate import find_contamination
 from deedstream.llm.embedding_dedup import link_embeddings
 from deedstream.llm.encoding import tokenizer_file
+from deedstream.llm.filter_audit import audit_orders, count_failures
 from deedstream.llm.line_dedup import dedup_lines
+from deedstream.llm.main_text import extract_main_text
 from deedstream.llm.near_dedup import link_near_duplicates
 from deedstream.llm.packing import pack_documents
+from deedstream.llm.prefix_trie import prefix_trie
 from deedstream.llm.quality import classify_quality
 from deedstream.llm.token_counts import count_tokens
 from deedstream.llm.token_store import summarize_token_store, write_token_store
@@ -64,3 +67,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate embeddings and the one of each that stays."""
     return link_embeddings(read_table(spark, folder, "embeddings"))
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct start of the conversations, with what sharing it saves."""
+    return prefix_trie(read_table(spark, folder, "conversations"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes, step by step, in every order of the five."""
+    return audit_orders(count_failures(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, folder, "pages"))

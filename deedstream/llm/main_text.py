@@ -175,7 +175,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     read = materialize(read_pages(pages), "pages")
     low = node_importance(read).where((F.col("pages") >= FEWEST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-    low = low.groupBy("host").agg(F.collect_list("node").alias("low"))
+    # Written first, its size is known: Spark sends a small table to the pages, not the pages to it.
+    low = materialize(low.groupBy("host").agg(F.collect_list("node").alias("low")), "boilerplate")
 
     def size(blocks):
         return F.aggregate(blocks, F.lit(0), lambda n, b: n + F.char_length(b["text"]))

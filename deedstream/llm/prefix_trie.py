@@ -95,7 +95,9 @@ class DoubleArray:
 
     def __init__(self):
         self.base, self.check = np.zeros(1024, np.int64), np.full(1024, -1, np.int64)
-        self.check[0], self._from, self._end = 0, 1, 1  # search from here; all beyond the end is free
+        self.check[0] = 0
+        # All before the first is full, all beyond the last is free, and about the middle one there was room lately.
+        self._from, self._roomy, self._end = 1, 1, 1
 
     def _reach(self, slot: int) -> None:
         while slot >= len(self.check):
@@ -119,14 +121,14 @@ class DoubleArray:
 
     def add_children(self, parent: int, codes: np.ndarray) -> None:
         """Several children of a parent, in ascending order, at the first place where all fit."""
-        self._reach(self._from + 64)
-        starts = np.flatnonzero(self.check[self._from : self._from + 64] == -1) + self._from
-        for start in [*starts.tolist(), self._end]:
+        self._reach(max(self._from, self._roomy) + 64)
+        starts = [np.flatnonzero(self.check[a : a + 64] == -1) + a for a in (self._from, self._roomy)]
+        for start in [*np.concatenate(starts).tolist(), self._end]:
             slots = codes + (start - codes[0])
             self._reach(int(slots[-1]))
             if (self.check[slots] == -1).all():
                 self.base[parent], self.check[slots] = start - codes[0], parent
-                self._end = max(self._end, int(slots[-1]) + 1)
+                self._roomy, self._end = int(start), max(self._end, int(slots[-1]) + 1)
                 return
 
     def children(self, slots: np.ndarray, codes: np.ndarray) -> np.ndarray:

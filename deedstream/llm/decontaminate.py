@@ -6,7 +6,8 @@ capitalised where a sentence begins may be a name or not, so it is tried as both
 of template windows are joined with those of the benchmark. Where enough of an item's
 windows occur in a document, the values behind the placeholders are compared: a question
 with new values still puts one value for each old one. Different old values may become
-equal.
+equal. Windows of hardly anything but numbers and names say nothing, since any other run of
+them has the same template, so they don't count.
 
 Everything is DataFrame expressions. Word windows are long columns, never texts, and
 only the few documents with hits are read a second time for their values.
@@ -14,7 +15,7 @@ only the few documents with hits are read a second time for their values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedstream.llm.storage import materialize
@@ -26,6 +27,8 @@ UNITS = (
 )
 NUMBER, UNIT, NAME, START = "\u0001", "\u0002", "\u0003", "\u0004"
 SHORTEST = 5
+# Words that a window must hold beside its slots.
+LITERALS = 3
 # A window hash table of up to so many rows (16 MB) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
@@ -76,8 +79,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
 
     An item is found if at least ``share`` of its windows of ``width`` words occur in the
     document and its slots are filled consistently in one place; ``reworded`` tells that
-    values were changed there. An item of fewer words is one window; those under five
-    words are too short to tell and aren't searched. Null and empty texts match nothing.
+    values were changed there. Windows with fewer than three words beside their slots don't
+    count; an item that has no others, such as a list of numbers, is found with its own
+    values only. An item of fewer words than ``width`` is one window; one under five words is
+    found where it is a whole sentence or line. Null and empty texts match nothing.
     Rows that repeat a document's id count as one document.
     """
     # An item's first word can be a name within a document, as can the first of any sentence,
@@ -86,6 +91,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     forms = [template_words(F.col("item_text")), template_words(F.concat(F.lit("a "), "item_text")), template_words(F.lower("item_text"), names=False)]
     forms[1] = F.slice(forms[1], 2, 1 << 30)
     forms = [*[_starts_as(words, "") for words in forms], _starts_as(forms[0], NAME)]
+    short = _find_short(docs, texts.where(F.size(forms[2]) < SHORTEST))
     items = texts.select("item_id", F.posexplode(F.array(*forms)).alias("form", "item_words")).where(F.size("item_words") >= SHORTEST)
     items = materialize(items, "items")
     widths = [r[0] for r in items.select(F.least(F.size("item_words"), F.lit(width))).distinct().collect()]  # SHORTEST to width
@@ -98,10 +104,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
         own = items.where(F.least(F.size("item_words"), F.lit(width)) == w)
         own = windows(own, "item_words", ["item_id", "form"], w).withColumn("width", F.lit(w))
         asked = own if asked is None else asked.union(own)
-    empty = "doc_id bigint, item_id bigint, matched_windows bigint, item_windows bigint, reworded boolean"
     if asked is None:
-        return docs.sparkSession.createDataFrame([], empty)
-    asked = materialize(asked.withColumnRenamed("at", "item_at"), "windows")
+        return short
+    asked = asked.join(items, ["item_id", "form"])
+    literals = F.size(F.filter(F.slice("item_words", F.col("at") + 1, F.col("width")), lambda w: ~_is_slot(w)))
+    telling = F.max(literals).over(Window.partitionBy("item_id", "form")) >= LITERALS
+    asked = asked.select("item_id", "form", F.col("at").alias("item_at"), "window", "width", telling.alias("telling"), literals.alias("literals"))
+    asked = materialize(asked.where(~F.col("telling") | (F.col("literals") >= LITERALS)).drop("literals"), "windows")
     hashes = asked.select("window", "width").distinct()
     hashes = F.broadcast(hashes) if asked.count() <= BROADCAST_ROWS else hashes
 
@@ -117,7 +126,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     hits = materialize(hits, "hits").join(asked, ["window", "width"])
     hits = hits.select("doc_id", "item_id", "form", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), "width")
 
-    sizes = asked.groupBy("item_id", "form").agg(F.count("*").alias("item_windows"))
+    sizes = asked.groupBy("item_id", "form").agg(F.count("*").alias("item_windows"), F.first("telling").alias("telling"))
     found = hits.groupBy("doc_id", "item_id", "form").agg(F.count_distinct("item_at").alias("matched_windows"))
     found = found.join(sizes, ["item_id", "form"]).where(F.col("matched_windows") >= share * F.col("item_windows"))
     places = hits.groupBy("doc_id", "item_id", "form", "shift").agg(F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("width")).alias("last"))
@@ -135,11 +144,28 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 8, sh
     pairs = pairs.where(F.col("first") + F.col("shift") + length <= F.size("words")).withColumn("slots", F.array_distinct(slots))
     consistent = pairs.where(F.size(F.array_distinct(F.col("slots")["ours"])) == F.size("slots"))
     reworded = F.exists("slots", lambda p: p["ours"] != p["theirs"])
+    consistent = consistent.where(F.col("telling") | ~reworded)
     # The form that matches best tells whether values were changed.
     best = F.min(F.struct((-F.col("matched_windows")).alias("order"), reworded.alias("reworded")))["reworded"]
-    return consistent.groupBy("doc_id", "item_id").agg(
+    found = consistent.groupBy("doc_id", "item_id").agg(
         F.max("matched_windows").alias("matched_windows"), F.max("item_windows").alias("item_windows"), best.alias("reworded")
     )
+    return found.union(short)
+
+
+def _find_short(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of a few words that are a whole sentence or line of a document, case aside."""
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+    items = materialize(items.select("item_id", plain(F.col("item_text")).alias("said"), F.char_length("item_text").alias("size")).where("said != ''"), "short")
+    longest = items.agg(F.max("size")).first()[0]
+    if longest is None:
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, matched_windows bigint, item_windows bigint, reworded boolean")
+    parts = F.filter(F.split(docs["text"], r"(?<=[.!?])\s+|\s*\n\s*"), lambda p: F.char_length(p) <= longest + 2)
+    said = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), F.explode(F.array_distinct(F.transform(parts, plain))).alias("said"))
+    one = F.lit(1).cast("bigint")
+    return said.join(items, "said").select("doc_id", "item_id", one.alias("matched_windows"), one.alias("item_windows"), F.lit(False).alias("reworded")).distinct()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5) -> DataFrame:

@@ -83,13 +83,23 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle sets of the wanted lines of each document."""
+    """The wanted lines of each document."""
     for batch in batches:
         for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
             lines = text.as_py().split("\n")
-            nodes, shingles, first = _hash_lines([lines[w["place"]].strip() for w in wanted])
-            sets = [np.unique(own).tobytes() for own in np.split(shingles, first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(sets, pa.binary())], ["node", "hashes"])
+            found = [lines[w["place"]].strip().encode("utf-8", "surrogatepass") for w in wanted]
+            yield pa.RecordBatch.from_arrays([pa.array([w["node"] for w in wanted]), pa.array(found, pa.binary())], ["node", "record"])
+
+
+def _shingle_sets(lines: pa.Array) -> pa.Array:
+    """The packed shingle set of each line."""
+    _, shingles, first = _hash_lines([line.decode("utf-8", "surrogatepass") for line in lines.to_pylist()])
+    owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(shingles))))
+    order = np.lexsort((shingles, owner))
+    owner, shingles = owner[order], shingles[order]
+    new = np.append(True, (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1]))
+    ends = 8 * np.cumsum(np.append(0, np.bincount(owner[new], minlength=len(first))))
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(shingles[new])])
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -107,14 +117,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = lines.groupBy("node").agg(F.min(spot).alias("spot"), F.count("*").alias("times"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "nodes")
 
-    def read_sets(wanted: DataFrame) -> DataFrame:
+    def read_records(wanted: DataFrame) -> DataFrame:
         wanted = wanted.join(nodes, "node").groupBy(F.col("spot.doc_id").alias("wanted_id"), F.col("spot.text_id").alias("wanted_text"))
         wanted = wanted.agg(F.collect_list(F.struct("node", "spot.place")).alias("wanted"))
         same = texts["doc_id"].eqNullSafe(wanted["wanted_id"]) & (texts["text_id"] == wanted["wanted_text"])
         found = texts.join(wanted, same).select("text", "wanted")
-        return found.mapInArrow(_pick, "node bigint, hashes binary").dropDuplicates(["node"])
+        return found.mapInArrow(_pick, "node bigint, record binary").dropDuplicates(["node"])
 
-    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_sets, percent)
+    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_records, percent, _shingle_sets, growth=8)
     grouped = nodes.join(found, "node", "left").where("times > 1 or component is not null")
     grouped = grouped.select("node", "spot", F.coalesce("component", "node").alias("component"))
     stays = grouped.groupBy("component").agg(F.min("spot").alias("stays"))

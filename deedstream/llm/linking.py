@@ -41,11 +41,12 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def connect(buckets: DataFrame, read_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame], percent: int, to_sets: Callable = lambda c: c, growth: int = 1) -> DataFrame:
     """Components of the records that share a bucket and enough of their sets.
 
-    ``buckets`` has ``key, node``; ``read_sets`` gives ``node, hashes``, the packed set,
-    for a table of nodes. Two records are linked if the intersection of their sets is at
+    ``buckets`` has ``key, node``; ``read_records`` gives ``node, record`` for a table of
+    nodes. Records travel as they are; the tasks that compare them turn a column of them
+    into packed sets by ``to_sets``, which makes them about ``growth`` times as large. Two records are linked if the intersection of their sets is at
     least ``percent`` hundredths of the union.
 
     Each bucket's hub is the record with the most neighbours, so a family of similar
@@ -59,23 +60,23 @@ def connect(buckets: DataFrame, read_sets: Callable[[DataFrame], DataFrame], per
     shared = shared.select("key", "node").join(weights, "node")
     hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     families = materialize(shared.join(hubs, "key").select("hub", "node").distinct(), "families")
-    sets = materialize(read_sets(families.select("node").distinct()), "sets")
+    records = materialize(read_records(families.select("node").distinct()), "records")
 
     stars = families.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    stars = stars.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("one")), "a")
-    stars = stars.join(sets.select(F.col("node").alias("b"), F.col("hashes").alias("other")), "b")
-    links = materialize(stars.select("a", "b", "one", "other").mapInArrow(similar_sets(percent), "a bigint, b bigint"), "links")
+    stars = stars.join(records.select(F.col("node").alias("a"), F.col("record").alias("one")), "a")
+    stars = stars.join(records.select(F.col("node").alias("b"), F.col("record").alias("other")), "b")
+    links = materialize(stars.select("a", "b", "one", "other").mapInArrow(similar_sets(percent, to_sets), "a bigint, b bigint"), "links")
     found = components(links)
 
     families = families.join(found, "node", "left").select("hub", "node", F.coalesce("component", "node").alias("label"))
-    families = families.join(sets.select("node", F.length("hashes").alias("bytes")), "node")
+    families = families.join(records.select("node", (growth * F.length("record")).alias("bytes")), "node")
     tiles = F.ceil(F.greatest(F.count("*") / TILE_RECORDS, F.sum("bytes") / TILE_BYTES)).cast("int").alias("tiles")
     mixed = families.groupBy("hub").agg(tiles, F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = mixed.where("members > 2 and low < high").select("hub", "tiles")
     members = families.join(mixed, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
     members = members.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     members = members.select("hub", "node", "label", F.least("tile", "meets").alias("one"), F.greatest("tile", "meets").alias("other"))
-    more = members.join(sets, "node").groupBy("hub", "one", "other").applyInArrow(_link_members(percent), "a bigint, b bigint")
+    more = members.join(records, "node").groupBy("hub", "one", "other").applyInArrow(_link_members(percent, to_sets), "a bigint, b bigint")
     more = materialize(more, "links")
     return found if more.isEmpty() else components(links.union(more))
 
@@ -93,13 +94,13 @@ def local_components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         label = new
 
 
-def _link_members(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _link_members(percent: int, to_sets: Callable) -> Callable[[pa.Table], pa.Table]:
     """Links ``a, b`` that join records of different labels, one less than they join."""
 
     def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         node, label = table["node"].to_numpy(), table["label"].to_numpy()
-        values, sizes = _values(table["hashes"].chunk(0))
+        values, sizes = _values(to_sets(table["record"].chunk(0)))
         owner = np.repeat(np.arange(len(node)), sizes)
         order = np.argsort(values, kind="stable")
         values, owner = values[order], owner[order]
@@ -128,10 +129,10 @@ def _values(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint64, count=offsets[-1])[offsets[0] :], np.diff(offsets)
 
 
-def similar_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def similar_sets(percent: int, to_sets: Callable = lambda c: c) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Keep the pairs ``a, b`` whose sets ``one, other`` share enough of their union.
 
-    Sets are packed distinct 64-bit hashes, none empty. A thousand pairs at a time are
+    ``to_sets`` gives packed distinct 64-bit hashes, none empty. A thousand pairs at a time are
     sorted together, each hash behind its pair's number, so equal neighbours are shared.
     """
     block = 1 << 10
@@ -140,7 +141,7 @@ def similar_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         for batch in batches:
             for first in range(0, len(batch), block):
                 part = batch.slice(first, block)
-                (one, ones), (other, others) = _values(part.column("one")), _values(part.column("other"))
+                (one, ones), (other, others) = (_values(to_sets(part.column(c))) for c in ("one", "other"))
                 pair = np.concatenate([np.repeat(np.arange(len(part)), n) for n in (ones, others)]).astype(np.uint64)
                 marked = np.sort(np.concatenate([one, other]) >> np.uint64(10) | pair << np.uint64(54))
                 twice = marked[1:][marked[1:] == marked[:-1]] >> np.uint64(54)

@@ -76,7 +76,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(_shingle_sets(batch.column("text")))
         columns = [pa.array([_set_hash(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["node", "hashes"])
+        yield pa.RecordBatch.from_arrays(columns, ["node", "record"])
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -96,12 +96,12 @@ def link_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
     nodes = materialize(nodes, "nodes")
 
-    def read_sets(wanted: DataFrame) -> DataFrame:
+    def read_records(wanted: DataFrame) -> DataFrame:
         ids = wanted.join(nodes, "node").select("first_id").distinct()
         found = texts.join(ids, texts["doc_id"].eqNullSafe(ids["first_id"]), "left_semi").select("text")
-        return found.mapInArrow(_sets, "node bigint, hashes binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
+        return found.mapInArrow(_sets, "node bigint, record binary").join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
-    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_sets, percent)
+    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_records, percent)
     labelled = nodes.select("node", "first_id").join(found, "node", "left")
     labelled = labelled.select("node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -57,6 +57,25 @@ def test_values_that_break_the_pattern_are_another_question(spark):
     assert find_contamination(documents(spark, [(1, twisted)]), benchmark(spark)).collect() == []
 
 
+def test_runs_of_numbers_and_names_are_not_questions(spark):
+    series = "Compute the sum of the series 3 5 8 13 21 34 55 89 144 233 377 610 987 1597"
+    guests = "Which of the guests Anna, Peter, Maria, Tomas, Clara, Simon, Laura and Felix came last?"
+    digits = "31 41 59 26 53 58 97"
+    items = spark.createDataFrame([(1, series), (2, guests), (3, digits)], "item_id bigint, text string")
+    rows = [
+        (1, "rainfall in the northern valley 12 40 33 18 27 55 61 9 14 20 31 7"), (2, f"{prose(1)} {series}"), (3, series.replace("3 5 8", "2 4 6")),
+        (4, "signed by Jonas, Emma, Louis, Alice, Oscar, Nora, Hugo, Ines, Paul"), (5, f"{prose(2)} {guests}"), (6, f"digits {digits} of pi"),
+    ]
+    found = {(r["doc_id"], r["item_id"]): r["reworded"] for r in find_contamination(documents(spark, rows), items).collect()}
+    assert found == {(2, 1): False, (3, 1): True, (5, 2): False, (6, 3): False}
+
+
+def test_short_items_are_found_as_whole_sentences(spark):
+    items = spark.createDataFrame([(1, "Who is Ada?"), (2, "2 + 2 = 4"), (3, "?!")], "item_id bigint, text string")
+    rows = [(1, f"{prose(1)}. who is Ada? {prose(2)}"), (2, "Tell me who is Ada or not"), (3, "first\n2+2=4\nlast"), (4, None), (5, "?! ")]
+    assert {(r["doc_id"], r["item_id"]) for r in find_contamination(documents(spark, rows), items).collect()} == {(1, 1), (3, 2)}
+
+
 def test_dropping_keeps_clean_rows(spark):
     rows = [*odd_rows(), (None, ASKED), (9, OTHER)]
     docs = documents(spark, rows)

@@ -54,7 +54,8 @@ def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame],
     hub's family still holds several components, its members are compared within tasks,
     in tiles of bounded size, and only the links of a tile's components leave a task.
     """
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # Written first, their size is known: where few records share a bucket, only they are sent around.
+    sizes = materialize(buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "sizes")
     shared = materialize(buckets.join(sizes, "key"), "buckets")
     weights = shared.groupBy("node").agg(F.sum("members").alias("weight"))
     shared = shared.select("key", "node").join(weights, "node")

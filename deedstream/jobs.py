@@ -8,17 +8,20 @@ exports) write below a fresh folder in the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import logging
 import warnings
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedstream.functions.parsing import month_start
-from deedstream.operators import analytics, audits, cleaning, dedupe, explore, metrics
+from deedstream.operators import analytics, audits, cleaning, dedupe, explore, metrics, valuation
 from deedstream.operators.metrics import PPSF, PRICE
 from deedstream.plans import ingest as ingest_plan
+from deedstream.plans.gate import refresh_through_gate
 from deedstream.plans.lookback import refresh_with_lookback
 from deedstream.plans.incremental_metrics import MetricTables, incremental_refresh
 from deedstream.plans.materialize import materialize_metrics, read_metrics, refresh_metrics
@@ -459,6 +462,31 @@ def approx_price_deciles_borough(spark, folder):
     return analytics.approx_price_deciles_borough(sales_rows(spark, folder, "borough"))
 
 
+def repeat_sales_price_index(spark, folder):
+    """Monthly price level from properties sold more than once."""
+    return valuation.repeat_sales_index(repeat_sale_pairs(spark, folder))
+
+
+def comparable_sales_estimate(spark, folder):
+    """What each sale should have fetched by its latest earlier comparables."""
+    sales = metrics.ppsf_rows(sales_rows(spark, folder, "zip_code", "building_class", "gross_sqft"))
+    return valuation.comparable_estimates(sales)
+
+
+def unusual_sale_prices(spark, folder):
+    """Sales whose price doesn't fit their ZIP and year."""
+    return valuation.unusual_prices(sales_rows(spark, folder, "zip_code"))
+
+
+def zip_price_forecast(spark, folder, first_month: datetime = datetime(2023, 1, 1), horizon: int = 12):
+    """Median prices of the coming months per ZIP; logs how far off they are where prices are known."""
+    monthly = metrics_zip_monthly(spark, folder)
+    forecast = _written(spark, valuation.forecast_prices(monthly, first_month, horizon), "zip_price_forecast")
+    errors = valuation.forecast_errors(forecast, monthly).first()
+    logging.getLogger(__name__).info("mean log error over %s rows: forecast %s, price a year before %s", *errors)
+    return forecast
+
+
 # ---- API pages and ingest ----------------------------------------------------------
 def _pages(spark, folder):
     configure(spark)
@@ -504,8 +532,8 @@ def paged_rest_scan(spark, folder):
                 df = df.where(F.col("sale_date") > F.lit(cursor))
             parts.append(df.select(F.lit(run.run_id).cast("bigint").alias("_batch_id"), "*"))
         cursor = run.last_date
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], f"_batch_id bigint, {rest.SCHEMA}")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -563,6 +591,26 @@ def refresh(spark: SparkSession, folder: str, root: str) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, row_count bigint")
 
 
+def gated_refresh(spark, folder):
+    """Merge the pending runs that send all usual fields; hold back the others."""
+    root = new_folder(spark, "gated")
+    landing, _ = _land(spark, folder, f"{root}/landing")
+    return refresh_through_gate(spark, _raw(spark, folder), ingest_plan.read_landed(spark, landing), root)
+
+
+def view_transaction_alerts(spark, folder):
+    """What a refresh with the pending runs adds, changes or removes in each saved view."""
+    root = new_folder(spark, "alerts")
+    store, feed = SalesStore(spark, f"{root}/store"), _raw(spark, folder)
+    store.merge(cleaning.clean_sales(feed), _batch_ids(feed.select("_batch_id")))
+    before = len(store.history())
+    landing, _ = _land(spark, folder, f"{root}/landing")
+    landed = ingest_plan.read_landed(spark, landing)
+    if batches := _batch_ids(landed.select("_batch_id")):
+        store.merge(cleaning.clean_sales(landed), batches)
+    return explore.transaction_alerts(read_zip_views(spark, folder), *store.compare(before, len(store.history())))
+
+
 def nightly_refresh(spark, folder):
     return refresh(spark, folder, new_folder(spark, "refresh"))
 

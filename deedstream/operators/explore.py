@@ -9,9 +9,11 @@ the threshold and falls back to a shuffle join (with skew splitting) otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedstream.schema import SALE_KEY
+
 from deedstream.functions.parsing import month_start
 
 DEFAULT_ZIP = "10027"
@@ -220,3 +222,28 @@ def global_row_number(ordered: DataFrame) -> DataFrame:
     return tagged.join(offsets, "_pid").withColumn(
         "row_number", (F.col("_start") + F.col("_pos") + 1).cast("bigint")
     ).drop("_pid", "_mid", "_pos", "_start")
+
+
+def transaction_alerts(views: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per saved view, the transactions that differ between two states of the sales table.
+
+    'added' and 'removed' say that the view holds the sale in one state only, also where a
+    later copy moved it to another ZIP; 'changed' that another column shown differs. The
+    values are those after the change, or the last ones of a removed sale.
+    """
+    shown = F.struct(*[c for c in DRILL_COLUMNS if c not in SALE_KEY])
+    states = [df.select(*SALE_KEY, F.lit(now).alias("now"), "zip_code", shown.alias("shown")) for df, now in ((before, False), (after, True))]
+    copies = states[0].unionByName(states[1])
+
+    def state(value: str, now: bool) -> Column:
+        return F.max(F.when(F.col("now") == now, F.struct(value))).alias("after" if now else "before")
+
+    # Most sales of a changed month are as they were: they go before any view is looked at.
+    moved = copies.groupBy(*SALE_KEY).agg(F.collect_list(F.struct("now", "zip_code", "shown")).alias("copies"))
+    moved = moved.where((F.size("copies") == 1) | ~F.struct(F.col("copies")[0]["zip_code"], F.col("copies")[0]["shown"]).eqNullSafe(
+        F.struct(F.get("copies", F.lit(1))["zip_code"], F.get("copies", F.lit(1))["shown"])))
+    held = moved.select(*SALE_KEY, F.inline("copies")).join(view_selections(views).select("view_id", "zip_code"), "zip_code")
+    rows = held.groupBy("view_id", *SALE_KEY).agg(state("shown", False), state("shown", True))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(F.col("before") != F.col("after"), "changed")
+    rows = rows.withColumn("change", change).where("change is not null").withColumn("shown", F.coalesce("after", "before")["shown"])
+    return rows.select("view_id", "change", "sale_date", "sale_price", *[c if c in SALE_KEY else F.col("shown")[c].alias(c) for c in DRILL_COLUMNS])

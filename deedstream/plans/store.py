@@ -165,6 +165,12 @@ class SalesStore:
         """Rows that these commits inserted, updated or deleted, with ``_change`` and ``_old``."""
         return self._read_months(mv for c in commits for mv in c.months.items()).where("_change is not null")
 
+    def compare(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+        """The sales as two commits left them, in those months that changed between them."""
+        history = self.history()[:after]
+        months = {m for c in history[before:] for m in c.months}
+        return tuple(self._read_current(h, months).select(*SALES_COLUMNS) for h in (history[:before], history))
+
     def read_changes(self) -> DataFrame:
         """Per commit, the sales it inserted, updated or deleted, and the copies that stood there."""
         there = F.col("_change") != "delete"

@@ -19,6 +19,8 @@ Transports:
 from __future__ import annotations
 
 import json
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -32,6 +34,8 @@ SCHEMA = "_row_pos bigint, " + ", ".join(f"{f} string" for f in SOURCE_FIELDS)
 DEFAULT_PAGE_SIZE = 50_000
 DEFAULT_MAX_OFFSET = 500_000
 DEFAULT_TIMEOUT = 60
+# Pauses before a failed request is sent again. Requests that the server refuses aren't.
+RETRY_SECONDS = (1, 4, 16)
 
 
 def _text(v):
@@ -49,8 +53,15 @@ class HttpTransport:
         req = urllib.request.Request(f"{self.url}?{q}")
         if self.token:
             req.add_header("X-App-Token", self.token)
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            return json.loads(resp.read().decode("utf-8"))
+        for wait in (*RETRY_SECONDS, None):
+            try:
+                with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                    return json.loads(resp.read().decode("utf-8"))
+            except (OSError, ValueError) as error:  # no answer, or one that was cut off
+                refused = isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in (408, 429)
+                if wait is None or refused:
+                    raise
+                time.sleep(wait)
 
     def count(self, where):
         rows = self._get({"$select": "count(*)", "$where": where})

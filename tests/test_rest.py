@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import io
+import urllib.error
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import GreaterThan, IsNotNull
@@ -18,6 +21,25 @@ def test_cursor_filter_is_pushed_and_rechecked():
     assert reader.where == "sale_date > '2024-06-30T00:00:00.000'"
 
 
+def test_failed_requests_are_sent_again(monkeypatch):
+    """Made-up answers in place of a server: an error, a cut-off body, then the records."""
+    pauses, answers = [], [urllib.error.HTTPError("u", 503, "busy", {}, None), io.BytesIO(b'[{"a"'), io.BytesIO(b'[{"a": 1}]')]
+
+    def answer(request, timeout):
+        if isinstance(found := answers.pop(0), Exception):
+            raise found
+        return found
+
+    monkeypatch.setattr(rest.urllib.request, "urlopen", answer)
+    monkeypatch.setattr(rest.time, "sleep", pauses.append)
+    transport = rest.HttpTransport("https://example.org/records", None, 5)
+    assert transport.page(None, "sale_date", 10, 0) == [{"a": 1}]
+    assert pauses == list(rest.RETRY_SECONDS[:2])
+    answers.append(urllib.error.HTTPError("u", 400, "bad filter", {}, None))
+    with pytest.raises(urllib.error.HTTPError):
+        transport.count("?")
+
+
 def test_known_record_count_plans_pages_without_reading_them():
     reader = rest.PagedRestReader(
         {"transport": "recorded", "path": "/no/such/table", "run_id": "1", "page_size": "1000", "records": "2500"})

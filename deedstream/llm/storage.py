@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame
 
 from deedstream.session import new_folder
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     The copy cuts the lineage and outlives any executor. Its folder is new for every
-    call and goes when the application ends.
+    call and goes when the application ends. The shuffle files behind it go at once, so a
+    job of many steps needs the disk of its largest step, not of all together.
     """
     spark = df.sparkSession
-    folder = new_folder(spark, name)
-    df.write.parquet(folder)
+    folder, usual = new_folder(spark, name), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, usual)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)

@@ -21,6 +21,10 @@ def _one(spark, expr, value):
     (" 2025-03-01T00:00:00.000 ", dt.datetime(2025, 3, 1)),
     ("2025-03-01 10:00:00", dt.datetime(2025, 3, 1, 10)),
     ("2025-03-01T00:00:00Z", dt.datetime(2025, 3, 1)),
+    ("2024-01-31T22:00-05", dt.datetime(2024, 2, 1, 3)),
+    ("2024-01-31T22:00:00.5+0530", dt.datetime(2024, 1, 31, 16, 30, 0, 500_000)),
+    ("2024-01-01Z", dt.datetime(2024, 1, 1)),
+    ("2024-01-01-05:00", dt.datetime(2024, 1, 1, 5)),
     ("2204-05-01T00:00:00.000", dt.datetime(2204, 5, 1)),
     ("2025-02-30", None),
     ("2025-01-01T99:00:00", None),

@@ -22,9 +22,12 @@ DATE_PATTERN = (
     r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 
-# Offsets that Spark's cast doesn't read as written: after a bare date, and hours alone.
-OFFSET_AFTER_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
-OFFSET_HOURS = r"(:[0-9]{2}(?:[.][0-9]+)?[+-][0-9]{2})$"
+# What Spark's cast needs before and in a UTC offset: a time, its seconds, the offset's minutes.
+OFFSET_COMPLETIONS = [
+    (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(Z|[+-][0-9]{2}(?::?[0-9]{2})?)$", "$1T00:00:00$2"),
+    (r"([T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9:]+)$", "$1:00$2"),
+    (r"(:[0-9]{2}(?:[.][0-9]+)?[+-][0-9]{2})$", "$1:00"),
+]
 
 # Accepted only on request: MM/DD/YYYY, and numbers with a comma before every three digits.
 US_DATE_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
@@ -61,7 +64,9 @@ def parse_timestamp(c: Column, us_dates: bool = False) -> Column:
     MM/DD/YYYY, 'N/A' or empty text, gives null; ``us_dates`` accepts MM/DD/YYYY too.
     """
     t = strip_text(c)
-    full = F.regexp_replace(F.regexp_replace(t, OFFSET_AFTER_DATE, "$1T00:00$2"), OFFSET_HOURS, "$1:00")
+    full = t
+    for pattern, completed in OFFSET_COMPLETIONS:
+        full = F.regexp_replace(full, pattern, completed)
     parsed = F.when(t.rlike(DATE_PATTERN), full.try_cast("timestamp").cast("timestamp_ntz"))
     us_date = F.regexp_replace(t, US_DATE_PATTERN, "$3-$1-$2").try_cast("date").cast("timestamp_ntz")
     return parsed.when(t.rlike(US_DATE_PATTERN), us_date) if us_dates else parsed

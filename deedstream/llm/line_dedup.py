@@ -2,10 +2,10 @@
 
 Lines are compared as sets of character shingles. Equal lines are counted together
 first; distinct ones get a MinHash signature whose bands find nearly all similar pairs
-(99.8 % at a similarity of 0.8). Candidates are confirmed on their real shingle sets,
-union-find joins them to components, and one line of each component stays: its first
-occurrence by document id and place. Documents are told apart by their id and a hash of
-their text, since ids can be null or shared.
+(99.8 % at a similarity of 0.8). Where their whole signatures are alike, too, candidates are
+confirmed on their real shingle sets, union-find joins them to components, and one line of
+each component stays: its first occurrence by document id and place. Documents are told
+apart by their id and a hash of their text, since ids can be null or shared.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ SHINGLE, BANDS, BAND_ROWS = 5, 12, 4
 _random = np.random.default_rng(13)
 _FLIP, _SPIN = _random.integers(1 << 32, size=(2, BANDS * BAND_ROWS), dtype=np.uint32)
 _SPIN |= np.uint32(1)
+_BAND = _random.integers(1 << 32, size=BANDS, dtype=np.uint32)
 
 
 def _hash_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,14 +49,13 @@ def _hash_lines(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each line, and its band keys."""
+    """A hash of each line, and its band keys: a byte of each of a band's MinHash values."""
     whole, shingles, first = _hash_lines(lines)
     high = (shingles >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(lines), BANDS), np.uint64)
+    least = np.zeros((len(lines), BANDS * BAND_ROWS), np.uint8)
     for k in range(BANDS * BAND_ROWS):
-        least = np.minimum.reduceat((high ^ _FLIP[k]) * _SPIN[k], first)
-        keys[:, k // BAND_ROWS] = mix(keys[:, k // BAND_ROWS] + least + np.uint64(k + 1))
-    return whole, keys.astype(np.uint32).view(np.int32)
+        least[:, k] = np.minimum.reduceat((high ^ _FLIP[k]) * _SPIN[k], first) >> np.uint32(8) & np.uint32(255)
+    return whole, (least.view(np.uint32) ^ _BAND).view(np.int32)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         found = texts.join(wanted, same).select("text", "wanted")
         return found.mapInArrow(_pick, "node bigint, record binary").dropDuplicates(["node"])
 
-    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_records, percent, _shingle_sets, growth=8)
+    found = connect(nodes.select(F.explode("keys").alias("key"), "node"), read_records, percent, _shingle_sets, growth=8, sketches=nodes.select("node", F.col("keys").alias("sketch")))
     grouped = nodes.join(found, "node", "left").where("times > 1 or component is not null")
     grouped = grouped.select("node", "spot", F.coalesce("component", "node").alias("component"))
     stays = grouped.groupBy("component").agg(F.min("spot").alias("stays"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from deedstream.llm.storage import materialize
 
 # How many records, and bytes of their sets, a tile of a family holds on average.
 TILE_RECORDS, TILE_BYTES = 500, 16 << 20
+# How many sketches a tile holds on average, and how many similar pairs they may miss.
+TILE_SKETCHES, MISSED = 1000, 1e-4
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -41,13 +44,14 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame], percent: int, to_sets: Callable = lambda c: c, growth: int = 1) -> DataFrame:
+def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame], percent: int, to_sets: Callable = lambda c: c, growth: int = 1, sketches: DataFrame | None = None) -> DataFrame:
     """Components of the records that share a bucket and enough of their sets.
 
     ``buckets`` has ``key, node``; ``read_records`` gives ``node, record`` for a table of
     nodes. Records travel as they are; the tasks that compare them turn a column of them
-    into packed sets by ``to_sets``, which makes them about ``growth`` times as large. Two records are linked if the intersection of their sets is at
-    least ``percent`` hundredths of the union.
+    into packed sets by ``to_sets``, which makes them about ``growth`` times as large. Two records are linked
+    if the intersection of their sets is at least ``percent`` hundredths of the union.
+    With ``sketches`` (see ``likely_members``) only records with a likely partner are read.
 
     Each bucket's hub is the record with the most neighbours, so a family of similar
     records mostly has one hub. Every record is compared with its hubs first. Where a
@@ -61,6 +65,8 @@ def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame],
     shared = shared.select("key", "node").join(weights, "node")
     hubs = shared.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
     families = materialize(shared.join(hubs, "key").select("hub", "node").distinct(), "families")
+    if sketches is not None:
+        families = materialize(likely_members(families, sketches, percent), "likely")
     records = materialize(read_records(families.select("node").distinct()), "records")
 
     stars = families.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
@@ -74,14 +80,97 @@ def connect(buckets: DataFrame, read_records: Callable[[DataFrame], DataFrame],
     tiles = F.ceil(F.greatest(F.count("*") / TILE_RECORDS, F.sum("bytes") / TILE_BYTES)).cast("int").alias("tiles")
     mixed = families.groupBy("hub").agg(tiles, F.count("*").alias("members"), F.min("label").alias("low"), F.max("label").alias("high"))
     mixed = mixed.where("members > 2 and low < high").select("hub", "tiles")
-    members = families.join(mixed, "hub").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    members = members.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    members = members.select("hub", "node", "label", F.least("tile", "meets").alias("one"), F.greatest("tile", "meets").alias("other"))
+    members = in_tiles(families.join(mixed, "hub")).select("hub", "node", "label", "one", "other")
     more = members.join(records, "node").groupBy("hub", "one", "other").applyInArrow(_link_members(percent, to_sets), "a bigint, b bigint")
     more = materialize(more, "links")
     return found if more.isEmpty() else components(links.union(more))
 
 
+def fewest_equal(size: int, percent: int) -> int:
+    """How many of ``size`` MinHash values similar sets share, all but ``MISSED`` of them."""
+    p, missed, fewest = percent / 100, 0.0, 0
+    while fewest < size:
+        missed += comb(size, fewest) * p**fewest * (1 - p) ** (size - fewest)
+        if missed > MISSED:
+            break
+        fewest += 1
+    return fewest
+
+
+def _bytes(sketches: pa.Array) -> np.ndarray:
+    """A row of bytes for each sketch."""
+    return sketches.flatten().to_numpy().view(np.uint8).reshape(len(sketches), -1)
+
+
+def likely_members(families: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``hub, node`` whose sketch is like that of another member of the hub's family.
+
+    ``sketches`` has ``node, sketch``: arrays of integers, each of four MinHash values of a
+    byte. Members are compared with their hub. Only where some aren't like it do members
+    meet each other, in tiles of bounded size.
+    """
+
+    def near_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = _bytes(batch.column("sketch")), _bytes(batch.column("hubs"))
+            near = (one == other).sum(axis=1) >= fewest_equal(one.shape[1], percent)
+            yield batch.select(["hub", "node", "sketch"]).append_column("near", pa.array(near))
+
+    def near_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, table in whole_groups(batches, ["hub", "one", "other"]):
+            sketch, near = _bytes(table.column("sketch")), table.column("near").to_numpy(zero_copy_only=False).copy()
+            fewest = fewest_equal(sketch.shape[1], percent)
+            for step in range(1, len(group)):  # each row with the row so many behind it
+                a = np.flatnonzero(group[step:] == group[:-step])
+                if not len(a):
+                    break
+                a = a[~(near[a] & near[a + step])]
+                like = a[(sketch[a] == sketch[a + step]).sum(axis=1) >= fewest]
+                near[like] = near[like + step] = True
+            yield table.select(["hub", "node"]).filter(pa.array(near))
+
+    hubs = sketches.select(F.col("node").alias("hub"), F.col("sketch").alias("hubs"))
+    members = families.join(sketches, "node").join(hubs, "hub").select("hub", "node", "sketch", "hubs")
+    members = materialize(members.mapInArrow(near_hub, "hub bigint, node bigint, sketch array<int>, near boolean"), "members")
+    near = members.where("near and node != hub").select("hub", F.explode(F.array("hub", "node")).alias("node"))
+    tiles = F.ceil(F.count("*") / TILE_SKETCHES).cast("int").alias("tiles")
+    mixed = members.groupBy("hub").agg(tiles, F.count("*").alias("members"), F.min("near").alias("all_near"))
+    mixed = mixed.where("members > 2 and not all_near").select("hub", "tiles")
+    # A hub is like itself, which says nothing of the others.
+    met = in_tiles(members.withColumn("near", F.expr("near and node != hub")).join(mixed, "hub"))
+    met = met.repartition("hub", "one", "other").sortWithinPartitions("hub", "one", "other")
+    met = met.select("hub", "one", "other", "node", "sketch", "near").mapInArrow(near_others, "hub bigint, node bigint")
+    return near.union(met).distinct()
+
+
+def in_tiles(members: DataFrame) -> DataFrame:
+    """Deal each family's members to its ``tiles``; every two tiles ``one, other`` meet."""
+    members = members.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    members = members.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return members.withColumns({"one": F.least("tile", "meets"), "other": F.greatest("tile", "meets")})
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Sorted batches, cut anew so that no group spans two, with each row's group number."""
+    held = []
+
+    def cut(last: bool) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+        rows = pa.concat_batches(held)
+        keys = np.column_stack([rows.column(c).to_numpy() for c in by])
+        group = np.cumsum(np.append(0, (keys[1:] != keys[:-1]).any(axis=1)))
+        end = len(rows) if last else int(np.searchsorted(group, group[-1]))
+        held[:] = [rows.slice(end)] if end < len(rows) else []
+        if end:
+            yield group[:end], rows.slice(0, end)
+
+    for batch in batches:
+        if len(batch):
+            held.append(batch)
+            yield from cut(last=False)
+    if held:
+        yield from cut(last=True)
+
+
 def local_components(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """The smallest index that links ``a, b`` lead to from each index."""
     label = np.arange(size)

@@ -1,0 +1,36 @@
+"""Likely members of families against comparing every two sketches."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+from deedstream.llm import linking
+from deedstream.llm.linking import fewest_equal, likely_members, whole_groups
+
+
+def test_likely_members_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_SKETCHES", 8)  # several tiles for one family
+    draw = np.random.default_rng(3)
+    base = draw.integers(256, size=(12, 48), dtype=np.uint8)
+    sketches = [base[k % 12].copy() for k in range(60)]
+    for k, sketch in enumerate(sketches):
+        sketch[draw.choice(48, size=(k * 7) % 30, replace=False)] += 1
+    families = {0: range(0, 60), 3: [3, 4, 16, 5], 7: [7, 8], 9: [9, 21], 10: [10]}
+    fewest = fewest_equal(48, 80)
+    like = lambda a, b: a != b and (sketches[a] == sketches[b]).sum() >= fewest
+    wanted = {(hub, a) for hub, held in families.items() for a in held if any(like(a, b) for b in held)}
+    rows = spark.createDataFrame([(hub, a) for hub, held in families.items() for a in held], "hub bigint, node bigint")
+    known = spark.createDataFrame([(k, s.view(np.int32).tolist()) for k, s in enumerate(sketches)], "node bigint, sketch array<int>")
+    found = [tuple(r) for r in likely_members(rows, known, 80).collect()]
+    assert len(found) == len(set(found)) and set(found) == wanted
+    assert 0 < len(wanted) < 69  # some stay, some go
+
+
+def test_groups_never_span_two_cuts():
+    keys = np.repeat([1, 2, 3, 4], [3, 5, 1, 4])
+    batches = [pa.record_batch({"k": keys[a : a + 2], "v": np.arange(a, min(a + 2, 13))}) for a in range(0, 13, 2)]
+    cuts = [b.column("k").to_pylist() for _, b in whole_groups(iter(batches), ["k"])]
+    assert sum(cuts, []) == keys.tolist()
+    assert all(not set(a) & set(b) for a, b in zip(cuts, cuts[1:]))
+    assert list(whole_groups(iter([]), ["k"])) == []

@@ -49,9 +49,9 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's size in bytes and tokens, and whether it exceeds 1024 tokens."""
-    counts = count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), keep_steps=False)
-    return counts.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+    """Each document's size in bytes and tokens, how much of it fits 1024 tokens, and the
+    token counts at all its prefixes."""
+    return count_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 
 from deedstream.llm.encoding import WORD, PieceCache, TextEncoder, pieces
 
-# White space runs and contractions are cut otherwise while they are incomplete.
-_CUT_BY_WHAT_FOLLOWS = re.compile(r"\s\s|'")
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 class PrefixCounter:
@@ -31,8 +30,13 @@ class PrefixCounter:
         encoder = TextEncoder(path)
         self.tokenizer, self.merges = encoder.tokenizer, encoder.merges
         self.vocabulary = {t for t in self.merges.token_byte_values()}
-        self.longest = max(map(len, self.vocabulary))
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # The lengths of the tokens that end in the same two bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.vocabulary:
+            lengths.setdefault(token[-2:], set()).add(len(token))
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
+        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.solved: dict[bytes, tuple[int, bytes]] = {b"": (0, b"")}
         self.stays: dict[tuple[bytes, bytes], bool] = {}
         self.first = PieceCache(self._steps, "")
@@ -63,9 +67,10 @@ class PrefixCounter:
         while short and word[:known] not in solved:
             known -= 1
         for end in range(known + 1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = word[start:end]
-                if token in self.vocabulary:
+            for length in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
+                start = end - length
+                token = word[max(0, start) : end]
+                if start >= 0 and token in self.vocabulary:
                     count, last = solved[word[:start] if short else start]
                     if self._apart(last, token):
                         solved[word[:end] if short else end] = (count + 1, token)
@@ -79,18 +84,38 @@ class PrefixCounter:
             return [simple[1] + simple[2], simple[3]] if simple[3] else [text]
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _steps(self, text: str) -> bytes:
-        if _CUT_BY_WHAT_FOLLOWS.search(text) or any(s in text for s in self.special):
-            encode = self.tokenizer.encode
-            counts = [len(encode(text[:k], add_special_tokens=False).ids) for k in range(1, len(text) + 1)]
-        else:
-            counts, before = [], 0
-            for part in self._parts(text):
+    def _plain(self, text: str) -> list[int]:
+        """The counts at each character of a text whose special strings are mere text.
+
+        A word is cut by itself whatever stands before it, so only its own prefixes need
+        counting. Two kinds of words are cut otherwise while they are incomplete.
+        """
+        counts, before, last, last_size = [], 0, "", 0
+        for part in self._parts(text):
+            if part[0] == "'" and part[1:].isalpha():  # a contraction such as 'll
+                found = [len(self.tokenizer.encode(part[:k], add_special_tokens=False).ids) for k in range(1, len(part) + 1)]
+            else:
                 found = self._word(part.encode())
                 if len(found) > len(part):  # keep the counts at whole characters
                     found = [found[k - 1] for k in accumulate(len(c.encode()) for c in part)]
-                counts += [before + k for k in found] if before else found
-                before = counts[-1]
+            counts += [before + k for k in found] if before else found
+            # The last white space of a run belongs to the run until a word follows it.
+            if last and _WHITE_SPACE.match(part):
+                counts[-len(part)] = before - last_size + self._word((last + part[0]).encode())[-1]
+            before += found[-1]
+            last, last_size = (part, found[-1]) if _WHITE_SPACE.fullmatch(part) else ("", 0)
+        return counts
+
+    def _steps(self, text: str) -> bytes:
+        counts, before, start = [], 0, 0
+        for special in self.special.finditer(text):
+            # Until its last character, a special string is text like any other.
+            found = self._plain(text[start : special.end() - 1])
+            counts += [before + k for k in found]
+            before += 1 + (found[special.start() - start - 1] if special.start() > start else 0)
+            counts.append(before)
+            start = special.end()
+        counts += [before + k for k in self._plain(text[start:])] if start else self._plain(text)
         return bytes([(b - a) & 255 for a, b in zip([0, *counts], counts)])
 
     def steps(self, text: str | None) -> bytes:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from deedstream.llm.encoding import tokenizer_file
 from deedstream.llm.packing import _exchange, best_fit, improve, pack_documents
-from deedstream.llm.token_counts import count_tokens, longest_prefix, tokens_of_prefix
+from deedstream.llm.token_counts import count_tokens, longest_prefix, prefix_counter, tokens_of_prefix
 from deedstream.llm.token_store import read_token_store, summarize_token_store, write_token_store
 from tests.llm.rows import documents, odd_rows
 
@@ -54,6 +56,25 @@ def test_counts_at_every_prefix(spark):
     assert count_tokens(documents(spark, []), path).collect() == []
 
 
+def test_counts_where_what_follows_decides_the_cut():
+    counter, draw = prefix_counter(tokenizer_file("byte_bpe_50k.json")), random.Random(4)
+    parts = ["'", "'ll", "'S", "don't", " ", "  ", "\n", "\n\n", "\t", "a", "The", "12", "!!", "<|endoftext|>", "<|endof", "|>", "東京", "é", "🙂", "\u3000", "\xa0", "\x1c"]
+    for _ in range(1500):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 9)))
+        wanted = [len(counter.tokenizer.encode(text[:k], add_special_tokens=False).ids) for k in range(len(text) + 1)]
+        steps = counter.steps(text)
+        assert [tokens_of_prefix(steps, k) for k in range(len(text) + 1)] == wanted, text
+
+
+@pytest.mark.parametrize("text", ["東京タワーは高いです。\n\n" * 8000, "ab\t\tcd'll\n" * 10_000, "x" * 100_000, " " * 100_000])
+def test_long_texts_without_words_take_linear_time(text):
+    counter = prefix_counter(tokenizer_file("byte_bpe_50k.json"))
+    began = time.monotonic()
+    steps = counter.steps(text)
+    assert time.monotonic() - began < 20  # encoding every prefix would take hours
+    assert tokens_of_prefix(steps, len(text)) == len(counter.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_store_round_trip(spark, tmp_path, vocabulary):
     library, folder = Tokenizer.from_file(vocabulary), f"{tmp_path}/store"
     rows = all_rows()

@@ -10,7 +10,7 @@ where to cut it for a budget, without encoding anything again.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -30,14 +30,15 @@ class PrefixCounter:
         encoder = TextEncoder(path)
         self.tokenizer, self.merges = encoder.tokenizer, encoder.merges
         self.vocabulary = {t for t in self.merges.token_byte_values()}
-        # The lengths of the tokens that end in the same two bytes, longest first.
+        # The lengths of the longer tokens that end in the same three bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in self.vocabulary:
-            lengths.setdefault(token[-2:], set()).add(len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], set()).add(len(token))
         self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
         special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
-        self.solved: dict[bytes, tuple[int, bytes]] = {b"": (0, b"")}
+        self.solved: dict[bytes, tuple[int, bytes, bytes]] = {b"": (0, b"", b"")}
         self.stays: dict[tuple[bytes, bytes], bool] = {}
         self.first = PieceCache(self._steps, "")
         self.later = PieceCache(self._steps, " ")
@@ -53,35 +54,57 @@ class PrefixCounter:
             self.stays[before, token] = known
         return known
 
-    def _word(self, word: bytes) -> list[int]:
-        """The counts at each byte of one word that the tokenizer encodes by itself.
+    def _ending(self, word: bytes, end: int, solved: dict, key: Callable) -> tuple[int, bytes]:
+        """How many tokens ``word[:end]`` has, and the last of them."""
+        for length in (*self.lengths.get(word[max(0, end - 3) : end], ()), 2, 1):
+            if length <= end and (token := word[end - length : end]) in self.vocabulary:
+                count, last = solved[key(end - length)][:2]
+                if self._apart(last, token):
+                    return count + 1, token
+        raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
+
+    def _word_steps(self, word: bytes) -> bytes:
+        """How the count changes at each byte of a word that the tokenizer encodes by itself.
 
         Words share the solved prefixes, so a new word costs only its new ending.
         """
-        if len(self.solved) >= 1_000_000:
-            self.solved = {b"": (0, b"")}
-        # A very long word shares nothing, and its prefixes are known by their length.
-        short = len(word) <= 64
-        solved = self.solved if short else {0: (0, b"")}
-        known = len(word) if short else 0
-        while short and word[:known] not in solved:
+        solved = self.solved
+        if word in solved:
+            return solved[word][2]
+        if len(word) > 64:  # shares nothing, and its prefixes are known by their length
+            solved, steps = {0: (0, b"")}, bytearray()
+            for end in range(1, len(word) + 1):
+                solved[end] = self._ending(word, end, solved, int)
+                steps.append((solved[end][0] - solved[end - 1][0]) & 255)
+            return bytes(steps)
+        if len(solved) >= 1_000_000:
+            solved.clear()
+            solved[b""] = (0, b"", b"")
+        known = len(word) - 1
+        while word[:known] not in solved:
             known -= 1
+        before, _, steps = solved[word[:known]]
         for end in range(known + 1, len(word) + 1):
-            for length in (*self.lengths.get(word[max(0, end - 2) : end], ()), 1):
-                start = end - length
-                token = word[max(0, start) : end]
-                if start >= 0 and token in self.vocabulary:
-                    count, last = solved[word[:start] if short else start]
-                    if self._apart(last, token):
-                        solved[word[:end] if short else end] = (count + 1, token)
-                        break
-        return [solved[word[:end] if short else end][0] for end in range(1, len(word) + 1)]
+            count, token = self._ending(word, end, solved, lambda start: word[:start])
+            steps += bytes([(count - before) & 255])
+            solved[word[:end]] = count, token, steps
+            before = count
+        return steps
+
+    def _word(self, word: bytes) -> list[int]:
+        """The counts at each byte of such a word."""
+        return list(accumulate((step ^ 128) - 128 for step in self._word_steps(word)))
 
     def _parts(self, text: str) -> list[str]:
         """The words that the tokenizer encodes each by itself."""
-        simple = WORD.fullmatch(text)
-        if simple and simple[2].isalpha():
-            return [simple[1] + simple[2], simple[3]] if simple[3] else [text]
+        parts = []
+        for k, line in enumerate(text.split("\n")):
+            simple = WORD.fullmatch(line)
+            if not simple or not simple[2].isalpha() or simple[1] and k:
+                break
+            parts += ["\n"] * (k > 0) + [simple[1] + simple[2]] + [simple[3]] * bool(simple[3])
+        else:
+            return parts
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _plain(self, text: str) -> list[int]:
@@ -107,6 +130,9 @@ class PrefixCounter:
         return counts
 
     def _steps(self, text: str) -> bytes:
+        simple = text.isascii() and WORD.fullmatch(text)
+        if simple and simple[2].isalpha():  # most pieces are a word and perhaps a mark
+            return self._word_steps((simple[1] + simple[2]).encode()) + self._word_steps(simple[3].encode())
         counts, before, start = [], 0, 0
         for special in self.special.finditer(text):
             # Until its last character, a special string is text like any other.

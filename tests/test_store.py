@@ -132,3 +132,41 @@ def test_a_batch_landed_anew_replaces_its_first_landing(spark, clean):
     got, wanted = (df.select(*SALE_KEY, *ARRIVAL) for df in (store.read(), dedupe.keep_latest(expected)))
     assert sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
     assert store.history()[-1].landings == {2: "second landing"}
+
+
+def test_batches_store_only_what_they_change(spark, clean):
+    root = _root(spark)
+    store = SalesStore(spark, root)
+    store.merge_batches(clean, [1, 2])
+    written = spark.read.option("recursiveFileLookup", True).parquet(root)
+    assert written.count() == store.read_changes().count()
+
+
+def test_batches_that_meet_another_commit_are_merged_again(spark, clean):
+    root = _root(spark)
+    one, two = SalesStore(spark, root), SalesStore(spark, root)
+    write, met = one.write_changes, []
+
+    def write_then_lose(new, history):
+        months = write(new, history)
+        if not met:  # the other writer commits in between
+            met.extend(two.merge_batches(clean, [1]))
+        return months
+
+    one.write_changes = write_then_lose
+    assert one.merge_batches(clean, [1, 2]) == [2]
+    assert met == [1]
+    assert _rows(two.read()) == _rows(conform(dedupe.keep_latest(clean)))
+    updates = one.read_changes().where("change = 'update'").collect()
+    assert [(u._batch_id, u.old_batch_id) for u in updates] == [(2, 1)]
+
+
+def test_whole_months_and_later_changes_are_read_together(spark, clean):
+    store = SalesStore(spark, _root(spark))
+    store.merge(clean.where("_batch_id = 1"), [1])
+    store.merge_batches(clean, [2])
+    whole = _rows(store.read())
+    assert whole == _rows(conform(dedupe.keep_latest(clean)))
+    assert store.withdraw(clean, [2])
+    assert _rows(store.read()) == _rows(conform(dedupe.keep_latest(clean.where("_batch_id = 1"))))
+    assert _rows(store.read(as_of=2)) == whole

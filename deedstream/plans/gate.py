@@ -42,14 +42,18 @@ def refresh_through_gate(spark: SparkSession, history: DataFrame, landed: DataFr
     if not store.history():
         store.merge(clean_sales(history), [r[0] for r in history.select("_batch_id").distinct().collect()])
     usual, decided = field_shares(history).first(), {r.run_id for r in read_if_written(spark, gate, GATE_SCHEMA).collect()}
-    rows, size = [], store.read().count()
-    for run in sorted(field_shares(landed, "_batch_id").collect(), key=lambda r: r["_batch_id"]):  # one row per run
-        if (run_id := run["_batch_id"]) in decided:
-            continue
-        if not (missing := missing_fields(run, usual)):
-            store.merge_batch(clean_sales(landed.where(F.col("_batch_id") == run_id)), run_id)
-            size = store.read().count()
-        rows.append((run_id, "held" if missing else "merged", run["records"], missing, size))
+    runs = [r for r in field_shares(landed, "_batch_id").collect() if r["_batch_id"] not in decided]  # one row per run
+    missing = {r["_batch_id"]: missing_fields(r, usual) for r in runs}
+    if sound := [run_id for run_id, fields in missing.items() if not fields]:
+        store.merge_batches(clean_sales(landed.where(F.col("_batch_id").isin(sound))), sound)
+    # The table's size after a run is that after all of them, less what later runs inserted.
+    commits = [c for c in store.history() if not missing.keys().isdisjoint(c.batches)]
+    inserts = store.changed_rows(commits).where("_change = 'insert'").groupBy("_batch_id").count().collect()
+    inserted, size, rows = {r["_batch_id"]: r["count"] for r in inserts}, store.read().count(), []
+    for run in sorted(runs, key=lambda r: r["_batch_id"], reverse=True):
+        run_id = run["_batch_id"]
+        rows.append((run_id, "held" if missing[run_id] else "merged", run["records"], missing[run_id], size))
+        size -= inserted.get(run_id, 0)
     if rows:
         spark.createDataFrame(rows, GATE_SCHEMA).coalesce(1).write.mode("append").parquet(gate)
     return read_if_written(spark, gate, GATE_SCHEMA)

@@ -31,3 +31,14 @@ def test_a_run_without_a_usual_field_waits_for_its_release(spark):
     assert release_runs(spark, landed, [11, 12], root) == [12]
     expected = conform(dedupe.keep_latest(cleaning.clean_sales(history.unionByName(landed))))
     assert _rows(SalesStore(spark, f"{root}/store").read()) == _rows(expected)
+
+
+def test_each_run_reports_the_size_that_it_leaves(spark):
+    history = spark.createDataFrame(ROWS, COLS).withColumn("sale_date", F.coalesce("sale_date", F.lit("2025-01-01")))
+    # Made-up runs: the usual records again, as sales of other lots.
+    runs = [history.where("_batch_id = 1").withColumns({"_batch_id": F.lit(n).cast("bigint"), "lot": F.lit(f"new {n}")}) for n in (11, 12)]
+    root = f"{shared_root(spark)}/gate-{uuid.uuid4().hex[:8]}"
+    gate = refresh_through_gate(spark, history, runs[1].unionByName(runs[0]), root).collect()
+    store = SalesStore(spark, f"{root}/store")
+    assert {r.run_id: r.sales_rows for r in gate} == {11: store.read(as_of=2).count(), 12: store.read().count()}
+    assert len({r.sales_rows for r in gate}) == 2

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from deedstream.llm.line_dedup import dedup_lines
+import random
+from pathlib import Path
+
+import numpy as np
+
+from deedstream.llm.line_dedup import DEALS, _sign_lines, band_keys, dedup_lines
+from deedstream.session import shared_root
 from tests.llm.rows import documents, odd_rows, prose, union_find
 
 
@@ -62,3 +68,24 @@ def test_odd_rows_all_stay(spark):
     rows = odd_rows()
     assert dedup_lines(documents(spark, rows)).count() == len(rows)
     assert dedup_lines(documents(spark, [])).collect() == []
+
+
+def test_lines_that_only_share_common_words_are_seldom_compared():
+    draw = random.Random(3)
+    words = prose(60, 300).split()
+    lines = [" ".join(draw.choices(words, k=40)) for _ in range(5_000)]
+    signatures = _sign_lines(lines)[1]
+    shared = 0
+    for deal in range(DEALS):
+        times = np.unique(band_keys(signatures, deal), return_counts=True)[1]
+        shared += times[times > 1].sum()
+    assert shared < len(lines) / 10
+
+
+def test_tables_of_all_lines_are_gone_afterwards(spark):
+    written = Path(shared_root(spark).removeprefix("file:")) / "deedstream"
+    before = set(written.glob("*"))
+    result = dedup_lines(documents(spark, [(1, prose(1)), (2, f"{prose(1)}\n{prose(2)}")]))
+    left = {p.name.split("-")[0] for p in set(written.glob("*")) - before}
+    assert not left & {"lines", "nodes", "buckets", "records"}
+    assert {r["doc_id"]: r["text"] for r in result.collect()} == {1: prose(1), 2: prose(2)}

@@ -9,12 +9,15 @@ it meets all vectors that it can be close to. Candidates are verified on whole v
 
 A pair counts once: in its first block within budget, in the stripe of its midpoint.
 Large stripes are cut into tiles that meet in pairs, so no task holds a stripe and no
-pair leaves a task: only link counts and each tile's components do.
+pair leaves a task: only link counts and each tile's components do. The tiles meet in
+rounds, in each of which a tile meets one other, so the disk never holds more than one
+copy of a stripe however many tiles it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedstream.llm.linking import components, local_components
-from deedstream.llm.storage import materialize
+from deedstream.llm.storage import discard, materialize
 
 BLOCKS, TILE = 4, 12_000
 SLACK = 1e-9
@@ -143,13 +146,20 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return pa.table({"a": node[linked], "b": root[linked], "n_links": links[linked].astype(np.int64)})
 
     placed = nodes.select("node", "times", "unit").mapInArrow(place, "node bigint, times bigint, turned binary, stripes array<struct<block:int,stripe:int>>")
-    placed = materialize(placed, "placed").select("node", "times", "turned", F.explode("stripes").alias("at")).select("node", "times", "turned", "at.*")
-    tiles = placed.groupBy("block", "stripe").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = placed.join(tiles, ["block", "stripe"]).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    placed = placed.withColumn("meets", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    placed = placed.withColumn("one", F.least("tile", "meets")).withColumn("other", F.greatest("tile", "meets")).drop("meets", "tiles")
-    links = placed.groupBy("block", "stripe", "one", "other").applyInArrow(join, "a bigint, b bigint, n_links bigint")
-    links = materialize(links, "links")
+    placed = materialize(placed, "placed")
+    striped = placed.select("node", "times", "turned", F.explode("stripes").alias("at")).select("node", "times", "turned", "at.*")
+    tiles = materialize(striped.groupBy("block", "stripe").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")), "tiles")
+    parts = []
+    for row in tiles.groupBy("block").agg(F.max("tiles").alias("rounds")).orderBy("block").collect():  # a row per block
+        for turn in range(row["rounds"]):
+            meeting = striped.join(tiles.where((F.col("block") == row["block"]) & (F.col("tiles") > turn)), ["block", "stripe"])
+            meeting = meeting.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+            meets = F.pmod(turn - F.col("tile"), "tiles")
+            meeting = meeting.withColumn("one", F.least("tile", meets)).withColumn("other", F.greatest("tile", meets)).drop("tiles")
+            found = meeting.groupBy("block", "stripe", "one", "other").applyInArrow(join, "a bigint, b bigint, n_links bigint")
+            parts.append(materialize(found, "links"))
+    discard(placed)
+    links = reduce(DataFrame.union, parts, vectors.sparkSession.createDataFrame([], "a bigint, b bigint, n_links bigint"))
 
     found = components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from deedstream.llm import embedding_dedup
+from deedstream.llm import embedding_dedup, storage
 from deedstream.llm.embedding_dedup import link_embeddings
 from tests.llm.rows import union_find
 
@@ -44,3 +44,17 @@ def test_equals_comparing_all_pairs(spark, monkeypatch):
 def test_empty_and_unusable_tables(spark):
     assert link_embeddings(table(spark, [])).collect() == []
     assert [tuple(r) for r in link_embeddings(table(spark, [(3, None)])).collect()] == [(3, 0, 3, True)]
+
+
+def test_tiles_meet_in_rounds(spark, monkeypatch):
+    written = []
+
+    def materialize(df, name):
+        written.append(name)
+        return storage.materialize(df, name)
+
+    monkeypatch.setattr(embedding_dedup, "TILE", 20)
+    monkeypatch.setattr(embedding_dedup, "materialize", materialize)
+    draw = np.random.default_rng(6)
+    link_embeddings(table(spark, [(k, draw.normal(size=8).tolist()) for k in range(60)]))
+    assert written.count("links") > embedding_dedup.BLOCKS

@@ -137,17 +137,20 @@ def latest_window_values(views: DataFrame, price: DataFrame, ppsf: DataFrame) ->
     )
 
 
-def transactions(views: DataFrame, sales: DataFrame) -> DataFrame:
-    """Drill-down: each view's sales in its selected ZIPs, newest first, export columns."""
+def transactions(views: DataFrame, sales: DataFrame, columns=DRILL_COLUMNS) -> DataFrame:
+    """Drill-down: each view's sales in its selected ZIPs, newest first, export columns.
+
+    ``columns`` are those shown after the date and the price; counting needs none.
+    """
     sel = view_selections(views).select("view_id", "zip_code")
     rows = sales.join(sel, "zip_code", "inner")
     return rows.select(
-        "view_id", F.to_date("sale_date").alias("sale_date"), "sale_price", *DRILL_COLUMNS,
-        F.col("sale_date").alias("_ts"),
+        "view_id", F.to_date("sale_date").alias("sale_date"), "sale_price", *columns,
+        F.col("sale_date").alias("_ts"), F.col("block").alias("_block"), F.col("lot").alias("_lot"),
     ).orderBy(
-        "view_id", F.col("_ts").desc(), F.col("block").asc_nulls_first(),
-        F.col("lot").asc_nulls_first(), F.col("sale_price").asc_nulls_first(),
-    ).drop("_ts")
+        "view_id", F.col("_ts").desc(), F.col("_block").asc_nulls_first(),
+        F.col("_lot").asc_nulls_first(), F.col("sale_price").asc_nulls_first(),
+    ).drop("_ts", "_block", "_lot")
 
 
 def view_transaction_counts(views: DataFrame, zips: DataFrame, drill: DataFrame) -> DataFrame:

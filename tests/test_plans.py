@@ -44,3 +44,9 @@ def test_zip_and_month_filters_reach_the_stored_table_scan(spark):
     assert "EqualTo(zip_code,10027)" in text.split("PushedFilters")[1]
     assert "PartitionFilters: [isnotnull(sale_month" in text
     assert sorted(r.address for r in q.collect()) == ["D", "M"]
+
+
+def test_counting_a_views_transactions_reads_no_other_sales_column(spark, small_dir):
+    text = _plan(jobs.view_transaction_counts(spark, small_dir))
+    assert "zip_code" in text
+    assert "address" not in text and "neighborhood" not in text

@@ -28,18 +28,11 @@ def top_zips_per_month(zip_monthly: DataFrame, k: int = 5) -> DataFrame:
 
 def zip_yoy_change(zip_monthly: DataFrame) -> DataFrame:
     """Each ZIP-month's median against the same ZIP's median twelve calendar months
-    earlier (a self-join on the shifted month, co-partitioned by ZIP)."""
-    cur = zip_monthly.select("zip_code", "month", "median_price")
-    prior = zip_monthly.select(
-        F.col("zip_code").alias("_z"),
-        F.add_months(F.col("month"), 12).cast("timestamp_ntz").alias("_m"),
-        F.col("median_price").alias("prior_median"),
-    )
-    j = cur.join(prior, (cur.zip_code == prior._z) & (cur.month == prior._m), "left")
-    return j.select(
-        "zip_code", "month", "median_price", "prior_median",
-        (F.col("median_price") / F.col("prior_median") - 1).alias("yoy_change"),
-    )
+    earlier (a frame that holds just that month, so the table is computed once)."""
+    index = F.year("month") * 12 + F.month("month")
+    year_before = Window.partitionBy("zip_code").orderBy(index).rangeBetween(-12, -12)
+    both = zip_monthly.select("zip_code", "month", "median_price", F.max("median_price").over(year_before).alias("prior_median"))
+    return both.withColumn("yoy_change", F.col("median_price") / F.col("prior_median") - 1)
 
 
 def top_zip_price_growth(sales: DataFrame, year_from: int = 2022, year_to: int = 2023,

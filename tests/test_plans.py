@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from deedstream import jobs
-from deedstream.operators import cleaning
+from deedstream.operators import analytics, cleaning
 from deedstream.plans.store import SalesStore
 from deedstream.session import shared_root
 
@@ -50,3 +50,17 @@ def test_counting_a_views_transactions_reads_no_other_sales_column(spark, small_
     text = _plan(jobs.view_transaction_counts(spark, small_dir))
     assert "zip_code" in text
     assert "address" not in text and "neighborhood" not in text
+
+
+def test_year_over_year_change_computes_the_monthly_table_once(spark):
+    # Made-up medians: a gap in the series, and a ZIP without the year before.
+    monthly = spark.createDataFrame(
+        [("10027", "2024-01-01", 100.0), ("10027", "2024-03-01", 300.0), ("10027", "2025-01-01", 150.0),
+         ("10027", "2025-02-01", 200.0), ("11201", "2025-01-01", 400.0)],
+        "zip_code string, month string, median_price double",
+    ).withColumn("month", F.col("month").cast("timestamp_ntz"))
+    change = analytics.zip_yoy_change(monthly)
+    assert "Join" not in _plan(change)
+    known = change.where("prior_median is not null").collect()
+    assert change.count() == 5
+    assert [(r.zip_code, r.month.year, r.month.month, r.prior_median, r.yoy_change) for r in known] == [("10027", 2025, 1, 100.0, 0.5)]

@@ -2,7 +2,8 @@
 
 Pages arrive in request order. Each micro-batch's pages are appended to a table of
 pages seen so far (deduplicated by page id when read, so a replayed micro-batch adds
-nothing new). A run is decided once its terminal empty page has arrived together with
+nothing new), with what their bodies hold: whether a run is decided is told without
+parsing its earlier pages again. A run is decided once its terminal empty page has arrived together with
 every page before it, or once one of its pages failed; decided runs are then landed
 exactly as the batch ingest lands them, and recorded in a table of decided runs so
 that they are never landed twice.
@@ -22,14 +23,20 @@ PAGE_SCHEMA = (
     "page_id bigint, run_id bigint, page_offset bigint, page_limit int, "
     "requested_at timestamp, http_status int, body string"
 )
+# A page as it was seen: whether it can be used, and its number of records.
+SEEN_SCHEMA = f"{PAGE_SCHEMA}, usable boolean, records int"
 DECIDED_SCHEMA = "run_id bigint, outcome string"
 
 
+def seen_pages(pages: DataFrame) -> DataFrame:
+    """Pages with what their bodies hold, as ``SEEN_SCHEMA``."""
+    return classify_pages(pages).select(*pages.columns, "usable", F.size("_recs").alias("records"))
+
+
 def decided_runs(seen: DataFrame) -> DataFrame:
-    """Runs whose outcome can no longer change: one row per run whose pages settle it."""
-    c = classify_pages(seen)
-    per_run = c.groupBy("run_id").agg(
-        F.min(F.when(F.col("usable") & (F.size("_recs") == 0), F.col("page_offset"))).alias("_stop"),
+    """Runs whose outcome can no longer change: one row per run whose seen pages settle it."""
+    per_run = seen.groupBy("run_id").agg(
+        F.min(F.when(F.col("usable") & (F.col("records") == 0), F.col("page_offset"))).alias("_stop"),
         F.min(F.when(~F.col("usable"), F.col("page_offset"))).alias("_fail"),
         F.max("page_limit").alias("_limit"),
         F.count_distinct("page_offset").alias("_pages"),
@@ -50,17 +57,20 @@ def stream_land_pages(spark: SparkSession, pages_dir: str, root: str,
     landing, cursor = f"{root}/batches", f"{root}/cursor"
 
     def handle(pages: DataFrame, epoch_id: int) -> None:
-        pages.write.mode("append").parquet(seen_path)
+        seen_pages(pages).write.mode("append").parquet(seen_path)
         done = read_if_written(spark, decided_path, DECIDED_SCHEMA).select("run_id")
-        # Pages of decided runs aren't parsed again.
-        seen = read_if_written(spark, seen_path, PAGE_SCHEMA).join(done, "run_id", "left_anti").dropDuplicates(["page_id"])
-        ready_ids = sorted(r.run_id for r in decided_runs(seen).collect())
+        seen = read_if_written(spark, seen_path, SEEN_SCHEMA)
+        open_pages = seen.drop("body").join(done, "run_id", "left_anti").dropDuplicates(["page_id"])
+        ready_ids = sorted(r.run_id for r in decided_runs(open_pages).collect())
         if not ready_ids:
             return
-        run_pages = seen.where(F.col("run_id").isin(ready_ids))
-        outcomes = ingest_plan.run_outcomes(run_pages)
-        ingest_plan.land_runs(spark, run_pages, outcomes, landing, cursor)
-        outcomes.select("run_id", "outcome").write.mode("append").parquet(decided_path)
+        run_pages = seen.drop("usable", "records").where(F.col("run_id").isin(ready_ids)).dropDuplicates(["page_id"])
+        outcomes = ingest_plan.run_outcomes(run_pages).cache()
+        try:
+            ingest_plan.land_runs(spark, run_pages, outcomes, landing, cursor)
+            outcomes.select("run_id", "outcome").write.mode("append").parquet(decided_path)
+        finally:
+            outcomes.unpersist()
 
     query = (
         spark.readStream.schema(PAGE_SCHEMA)

@@ -13,7 +13,8 @@ Transports:
 * ``http`` (default): HTTPS requests with an optional app token header;
 * ``recorded``: replays recorded responses from a Parquet table of pages
   (``run_id``, ``page_offset``, ``http_status``, ``body``), for offline runs. With the
-  option ``records``, the run's record count, only executors read the bodies.
+  option ``records``, the run's record count, only executors read the bodies. With
+  ``by_page``, the path is one that ``record_pages`` wrote, where each page is found alone.
 """
 
 from __future__ import annotations
@@ -74,8 +75,8 @@ class HttpTransport:
 class RecordedTransport:
     """Replays one run's recorded page responses; failed responses raise."""
 
-    def __init__(self, path: str, run_id: int, records: int | None = None):
-        self.path, self.run_id, self.records = path, run_id, records
+    def __init__(self, path: str, run_id: int, records: int | None = None, by_page: bool = False):
+        self.path, self.run_id, self.records, self.by_page = path, run_id, records, by_page
 
     def _pages(self, offset=None):
         import pyarrow.dataset as ds
@@ -83,8 +84,16 @@ class RecordedTransport:
         flt = ds.field("run_id") == self.run_id
         if offset is not None:
             flt = flt & (ds.field("page_offset") == offset)
-        t = ds.dataset(self.path.removeprefix("file:"), format="parquet").to_table(
-            columns=["page_offset", "http_status", "body"], filter=flt)
+        path = self.path.removeprefix("file:")
+        if self.by_page:
+            path += f"/run={self.run_id}" + ("" if offset is None else f"/offset={offset}")
+        try:
+            pages = ds.dataset(path, format="parquet")
+        except FileNotFoundError:
+            if self.by_page:  # a page that was never recorded
+                return []
+            raise
+        t = pages.to_table(columns=["page_offset", "http_status", "body"], filter=flt)
         return sorted(zip(*[t.column(c).to_pylist() for c in ("page_offset", "http_status", "body")]))
 
     def count(self, where):
@@ -125,7 +134,8 @@ class PagedRestReader(DataSourceReader):
     def _transport(self):
         o = self.options
         if o.get("transport", "http") == "recorded":
-            return RecordedTransport(o["path"], int(o["run_id"]), int(o["records"]) if "records" in o else None)
+            return RecordedTransport(o["path"], int(o["run_id"]), int(o["records"]) if "records" in o else None,
+                                     o.get("by_page", "false") == "true")
         return HttpTransport(o["url"], o.get("app_token"), float(o.get("timeout", DEFAULT_TIMEOUT)))
 
     def pushFilters(self, filters):
@@ -166,6 +176,13 @@ class PagedRestSource(DataSource):
         return PagedRestReader(self.options)
 
 
+def record_pages(pages, path: str) -> None:
+    """Write recorded responses with a folder for each page, so that replaying a page
+    reads that page only and not the whole table."""
+    kept = pages.select("run_id", "page_offset", "http_status", "body", pages.run_id.alias("run"), pages.page_offset.alias("offset"))
+    kept.repartition("run", "offset").write.partitionBy("run", "offset").parquet(path)
+
+
 def register(spark) -> None:
     """Register the data source and enable Python filter pushdown for it.
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import io
 import urllib.error
+import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import GreaterThan, IsNotNull
 
+from deedstream.session import shared_root
 from deedstream.sources import pages as page_source
 from deedstream.sources import rest
 from deedstream.sources.tables import read_feed_pages
@@ -62,6 +65,21 @@ def test_recorded_scan_equals_parsed_pages(spark, small_dir, cursor):
     assert len(got) > 0
 
 
+def test_replaying_a_page_reads_only_that_page(spark):
+    # Made-up responses: the second page's file is spoilt after it was recorded.
+    path = f"{shared_root(spark)}/recorded-{uuid.uuid4().hex[:8]}"
+    pages = spark.createDataFrame(
+        [(1, 0, 200, '[{"lot": "1"}]'), (1, 1000, 200, '[{"lot": "2"}]'), (2, 0, 200, '[{"lot": "3"}]')],
+        "run_id bigint, page_offset bigint, http_status int, body string")
+    rest.record_pages(pages, path)
+    replay = rest.RecordedTransport(path, 1, by_page=True)
+    assert replay.count(None) == 2
+    for file in Path(path.removeprefix("file:"), "run=1", "offset=1000").glob("*.parquet"):
+        file.write_bytes(b"spoilt")
+    assert replay.page(None, None, 1000, 0) == [{"lot": "1"}]
+    assert replay.page(None, None, 1000, 2000) == []
+
+
 def test_failed_run_is_an_error(spark, small_dir):
     rest.register(spark)
     df = (spark.read.format(rest.FORMAT_NAME).option("transport", "recorded")

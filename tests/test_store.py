@@ -170,3 +170,12 @@ def test_whole_months_and_later_changes_are_read_together(spark, clean):
     assert store.withdraw(clean, [2])
     assert _rows(store.read()) == _rows(conform(dedupe.keep_latest(clean.where("_batch_id = 1"))))
     assert _rows(store.read(as_of=2)) == whole
+
+
+def test_reading_only_the_columns_needed(spark, clean):
+    store = SalesStore(spark, _root(spark))
+    store.merge(clean.where("_batch_id = 1"), [1])
+    store.merge_batches(clean, [2])
+    narrow = store.read(needed=["zip_code"])
+    assert set(narrow.columns) == {*SALE_KEY, *ARRIVAL, "zip_code"}
+    assert sorted(map(str, narrow.collect())) == sorted(map(str, store.read().select(*narrow.columns).collect()))
